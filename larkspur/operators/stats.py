@@ -201,3 +201,71 @@ def chi_square_fit(observed: DataFrame, count_col: str, expected_col: str) -> Da
     )
     return stat.select("statistic", "degrees_of_freedom",
                        _chi2_tail_udf("statistic", "degrees_of_freedom").alias("p_value"))
+
+
+# ----------------------------------------------------- eigen-decompositions
+
+def _square(long_df: DataFrame, value: str, d: int):
+    import numpy as np
+
+    m = np.zeros((d, d))
+    for r in long_df.collect():  # d * d numbers, already reduced by the aggregate
+        m[r["i"], r["j"]] = r[value]
+    return m
+
+
+def _signed(vectors):
+    """Flip each column so its entry of largest absolute value is positive."""
+    import numpy as np
+
+    out = vectors.copy()
+    for c in range(out.shape[1]):
+        if out[np.argmax(np.abs(out[:, c])), c] < 0:
+            out[:, c] = -out[:, c]
+    return out
+
+
+def principal_components(df: DataFrame, col: str = "features", d: int = 10, k: int = 3) -> DataFrame:
+    """(i, c, loading, variance): top-``k`` unit eigenvectors of the sample covariance.
+
+    The covariance is one distributed aggregate; only the d-by-d matrix is
+    decomposed locally.  Each component is signed so its largest-magnitude
+    entry is positive.
+    """
+    import numpy as np
+
+    cov = _square(covariance_matrix(df, col, d), "cov", d)
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1][:k]
+    comps = _signed(vecs[:, order])
+    rows = [(i, c, float(comps[i, c]), float(vals[order[c]])) for i in range(d) for c in range(len(order))]
+    return df.sparkSession.createDataFrame(rows, "i INT, c INT, loading DOUBLE, variance DOUBLE")
+
+
+def truncated_svd(df: DataFrame, key: str, col: str = "features", d: int = 10, k: int = 4) -> DataFrame:
+    """Long rows (factor, idx, col, value) of A = U diag(s) V^T truncated to ``k`` values.
+
+    A^T A is one distributed aggregate; its eigenvectors are V and the square
+    roots of its eigenvalues are s.  U = A V diag(1/s) is then computed row by
+    row where the rows live.  V columns are signed so their largest-magnitude
+    entry is positive, and U follows.
+    """
+    import numpy as np
+
+    from larkspur.operators.matrix import multiply_local
+
+    gram = _square(gram_matrix(df, col, d), "value", d)
+    vals, vecs = np.linalg.eigh(gram)
+    order = np.argsort(vals)[::-1][:k]
+    s = np.sqrt(np.clip(vals[order], 0.0, None))
+    v = _signed(vecs[:, order])
+    spark = df.sparkSession
+    small = [("s", 0, c, float(s[c])) for c in range(len(order))]
+    small += [("V", i, c, float(v[i, c])) for i in range(d) for c in range(len(order))]
+    small_df = spark.createDataFrame(small, "factor STRING, idx BIGINT, col INT, value DOUBLE")
+    scaled = [[float(v[i, c] / s[c]) if s[c] > 0 else 0.0 for i in range(d)] for c in range(len(order))]
+    u = multiply_local(complete_vectors(df, col, d), key, col, scaled).select(
+        F.lit("U").alias("factor"), F.col(key).cast("bigint").alias("idx"), F.col("c").cast("int").alias("col"),
+        F.col("value").cast("double"),
+    )
+    return small_df.unionByName(u)
