@@ -5,31 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# four runs of ASCII digits separated by single dots, nothing else (\z: true end of input)
-DOTTED_QUAD = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
+# One octet: a run of ASCII digits worth 0-255, leading zeros allowed.
+OCTET = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+# Four octets separated by single dots and nothing else (\z: the true end of the text).
+DOTTED_QUAD = rf"^{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}\z"
 
 
 def is_dotted_quad(ip: Column) -> Column:
-    """True when the text has the shape a.b.c.d with digit runs (range not checked)."""
+    """True when the text is four dot-separated digit runs, each worth 0-255."""
     return ip.rlike(DOTTED_QUAD)
 
 
+def _octet(ip: Column, i: int) -> Column:
+    part = F.substring_index(ip, ".", i + 1)
+    if i:
+        part = F.substring_index(part, ".", -1)
+    return part.try_cast("bigint")
+
+
 def ip_number(ip: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a valid dotted address, else NULL.
 
     Valid means exactly four dot-separated runs of ASCII digits, each 0-255
-    (leading zeros allowed).  Runs too long for an INT are invalid.
+    (leading zeros allowed).  A single anchored regular expression validates
+    the text and ``substring_index`` cuts the octets, so no array is built per
+    row; the expression stays cheap when the optimizer repeats it in filters.
     """
-    parts = F.split(ip, r"\.", -1)
-    octets = [(F.get(parts, i)).try_cast("int") for i in range(4)]
-    in_range = None
-    for o in octets:
-        ok = o.isNotNull() & (o <= 255)
-        in_range = ok if in_range is None else (in_range & ok)
-    number = (
-        octets[0].cast("bigint") * F.lit(16777216)
-        + octets[1].cast("bigint") * F.lit(65536)
-        + octets[2].cast("bigint") * F.lit(256)
-        + octets[3].cast("bigint")
-    )
-    return F.when(is_dotted_quad(ip) & in_range, number)
+    number = _octet(ip, 0) * 16777216 + _octet(ip, 1) * 65536 + _octet(ip, 2) * 256 + _octet(ip, 3)
+    return F.when(is_dotted_quad(ip), number)

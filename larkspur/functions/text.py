@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 
 def field(text: Column, sep: str, index: int) -> Column:
-    """Field ``index`` (from 0) of ``text`` split on the literal ``sep``, NULL when absent.
+    """Field ``index`` (from 0) of ``text`` split on the literal ``sep``.
 
-    Uses substring_index instead of building an array, so it stays cheap on
-    very long lines.
+    Uses ``substring_index`` instead of building an array, so it stays cheap
+    on long lines.  Check the field exists with ``has_fields`` first.
     """
     head = F.substring_index(text, sep, index + 1)
-    value = F.substring_index(head, sep, -1) if index > 0 else head
-    count_ok = F.size(F.split(text, _regex_quote(sep), -1)) > index if index > 0 else F.lit(True)
-    return F.when(count_ok, value)
+    return F.substring_index(head, sep, -1) if index > 0 else head
 
 
 def has_fields(text: Column, sep: str, n: int) -> Column:
     """True when ``text`` split on ``sep`` has at least ``n`` fields."""
     if n <= 1:
         return text.isNotNull()
+    if n == 2:
+        return F.instr(text, sep) > 0
     return F.size(F.split(text, _regex_quote(sep), -1)) >= n
 
 

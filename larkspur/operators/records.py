@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.ip import ip_number
 from larkspur.functions.numbers import decimal_or_null, digits_or_null
-from larkspur.functions.text import split_fields
+from larkspur.functions.text import field, has_fields, split_fields
 
 LOG_KEY = ["source", "byte_offset"]
 TOPIC_KEY = ["kafka_partition", "kafka_offset"]
@@ -37,9 +37,10 @@ def dedupe(df: DataFrame, key: Sequence[str], columns: Sequence[str] | None = No
 
 def access_addresses(access_log: DataFrame) -> DataFrame:
     """(source, byte_offset, ip): field 1 of each distinct '|'-split line with two or more fields."""
-    lines = dedupe(access_log, LOG_KEY, ["line"])
-    fields = split_fields(F.col("line"), "|")
-    return lines.where(F.size(fields) >= 2).select(*LOG_KEY, F.get(fields, 1).alias("ip"))
+    line = F.col("line")
+    addresses = access_log.where(has_fields(line, "|", 2)).select(*LOG_KEY, field(line, "|", 1).alias("ip"))
+    # copies of a line share (source, byte_offset) and text, so deduplicate the narrow projection
+    return addresses.distinct()
 
 
 def access_numbers(access_log: DataFrame) -> DataFrame:
@@ -128,9 +129,8 @@ def parse_orders(order_events: DataFrame, extra: Sequence[str] = ()) -> DataFram
 
 def order_addresses(order_events: DataFrame) -> DataFrame:
     """(kafka_partition, kafka_offset, ip): field 1 of distinct records with two or more fields."""
-    rec = dedupe(order_events, TOPIC_KEY, ["msg_value"])
-    f = split_fields(F.col("msg_value"), " ")
-    return rec.where(F.size(f) >= 2).select(*TOPIC_KEY, F.get(f, 1).alias("ip"))
+    value = F.col("msg_value")
+    return order_events.where(has_fields(value, " ", 2)).select(*TOPIC_KEY, field(value, " ", 1).alias("ip")).distinct()
 
 
 # ---------------------------------------------------------------- clicks
