@@ -58,9 +58,11 @@ def parse_access_lines(access_log: DataFrame, on_error: str = "drop") -> tuple[D
     a valid UTC timestamp and digit runs for status and bytes.  ``on_error``:
     'drop' keeps parsing lines only, 'null' keeps every line with NULL for
     fields that do not parse, 'fail' raises inside the job on the first bad
-    line.  ``rejected`` holds (source, byte_offset, line, reason).
+    line, 'all' returns every line typed with its text and ``reason`` (NULL
+    when it parses), for writing parsed and rejected lines in one pass.
+    ``rejected`` holds (source, byte_offset, line, reason).
     """
-    if on_error not in ("drop", "null", "fail"):
+    if on_error not in ("drop", "null", "fail", "all"):
         raise ValueError("on_error must be 'drop', 'null' or 'fail'")
     lines = dedupe(access_log, LOG_KEY, ["line"])
     f = split_fields(F.col("line"), "|")
@@ -89,6 +91,8 @@ def parse_access_lines(access_log: DataFrame, on_error: str = "drop") -> tuple[D
     )
     rejected = typed.where(F.col("_reason").isNotNull()).select(*LOG_KEY, "line", F.col("_reason").alias("reason"))
     out_cols = [*LOG_KEY, *ACCESS_COLUMNS]
+    if on_error == "all":
+        return typed.withColumnRenamed("_reason", "reason"), rejected
     if on_error == "drop":
         parsed = typed.where(F.col("_reason").isNull()).select(*out_cols)
     elif on_error == "null":
@@ -169,8 +173,8 @@ def station_fields(line_col="line"):
     return F.split(F.trim(F.col(line_col)), " +", -1)
 
 
-def parse_weather(weather_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, rejected) observations from station lines.
+def type_station_lines(weather_lines: DataFrame) -> DataFrame:
+    """Every distinct station line typed, with ``reason`` NULL for clean lines.
 
     Clean lines have 15 fields, integer fields 0-3, field 11 a decimal other
     than the missing marker 999.9, and field 13 other than the suspect flag 9.
@@ -179,7 +183,7 @@ def parse_weather(weather_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     f = station_fields()
     amount_text = F.get(f, 11)
     rainfall = decimal_or_null(amount_text, 6, 1)
-    ints = [F.when(F.get(f, i).rlike(r"^-?[0-9]+\z"), (F.get(f, i)).try_cast("int")) for i in range(4)]
+    ints = [F.when(F.get(f, i).rlike(r"^-?[0-9]+\z"), F.get(f, i).try_cast("int")) for i in range(4)]
     reason = (
         F.when(F.size(f) != 15, F.lit("field count"))
         .when(amount_text == "999.9", F.lit("missing amount"))
@@ -187,7 +191,7 @@ def parse_weather(weather_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.get(f, 13) == "9", F.lit("suspect flag"))
         .when(ints[0].isNull() | ints[1].isNull() | ints[2].isNull() | ints[3].isNull(), F.lit("bad date or station"))
     )
-    typed = lines.select(
+    return lines.select(
         *STATION_KEY,
         "line",
         reason.alias("reason"),
@@ -198,6 +202,11 @@ def parse_weather(weather_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         rainfall.alias("rainfall"),
         F.get(f, 13).alias("flag"),
     )
+
+
+def parse_weather(weather_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, rejected) observations from station lines; see ``type_station_lines``."""
+    typed = type_station_lines(weather_lines)
     clean = typed.where(F.col("reason").isNull()).drop("line", "reason")
     rejected = typed.where(F.col("reason").isNotNull()).select(*STATION_KEY, "line", "reason")
     return clean, rejected

@@ -6,18 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.layout import compact, partition_profile as profile_partitions
-from larkspur.operators.records import LOG_KEY, parse_access_lines
+from larkspur.operators.records import ACCESS_COLUMNS, LOG_KEY, parse_access_lines
 from larkspur.session import load_table, run_folder
 from larkspur.sources.files import merge_new_keys
 
 
 def parse_access_records(spark: SparkSession, base_dir: str, on_error: str = "drop",
-                         quarantine_dir: str | None = None) -> DataFrame:
-    """Typed access-log records; unparsable lines are quarantined with their identity."""
-    parsed, rejected = parse_access_lines(load_table(spark, base_dir, "access_log"), on_error)
-    if on_error != "fail":
-        rejected.write.mode("overwrite").parquet(quarantine_dir or run_folder(spark, "access_quarantine"))
-    return parsed
+                         out_dir: str | None = None) -> DataFrame:
+    """Typed access-log records; unparsable lines are quarantined with their identity.
+
+    With 'drop' or 'null' the lines are typed once and written once, split by
+    outcome (``out_dir/outcome=rejected`` is the quarantine with line and
+    reason), and the result is read back, so one scan and one deduplicating
+    shuffle serve both.  With 'fail' the first bad line stops the job.
+    """
+    log = load_table(spark, base_dir, "access_log")
+    if on_error == "fail":
+        return parse_access_lines(log, "fail")[0]
+    typed, _ = parse_access_lines(log, "all")
+    path = out_dir or run_folder(spark, "access_records")
+    typed.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))).write.mode(
+        "overwrite").partitionBy("outcome").parquet(path)
+    back = spark.read.parquet(path)
+    if on_error == "drop":
+        back = back.where(F.col("outcome") == "ok")
+    return back.select(*LOG_KEY, *ACCESS_COLUMNS)
 
 
 def dedupe_access_lines(spark: SparkSession, base_dir: str, clean_dir: str | None = None) -> DataFrame:

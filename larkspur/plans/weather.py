@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import decimal_or_null
 from larkspur.operators.ranking import top_k, with_position
-from larkspur.operators.records import STATION_KEY, dedupe, parse_weather, station_fields
+from larkspur.operators.records import STATION_KEY, dedupe, station_fields, type_station_lines
 from larkspur.session import load_table, run_folder
 
 # Missing-value marker of the amount field and suspect-quality flag value.
@@ -45,10 +45,20 @@ def rainfall_fixed_width_top10(spark: SparkSession, base_dir: str, n: int = 10)
     return out.select("year", "amount_sum", F.col("rank").cast("int"))
 
 
-def clean_weather_observations(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Typed clean observations; rejected lines go to a quarantine folder with a reason."""
-    clean, rejected = parse_weather(_lines(spark, base_dir))
-    rejected.write.mode("overwrite").parquet(quarantine_dir or run_folder(spark, "weather_quarantine"))
+def clean_weather_observations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed clean observations; rejected lines are quarantined with a reason.
+
+    The lines are typed once and written once, split by outcome:
+    ``out_dir/outcome=rejected`` is the quarantine (line and reason) and
+    ``out_dir/outcome=clean`` the observations, which are read back.  One scan
+    and one deduplicating shuffle serve both outputs.
+    """
+    path = out_dir or run_folder(spark, "weather_observations")
+    typed = type_station_lines(_lines(spark, base_dir)).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
+    )
+    typed.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    clean = spark.read.parquet(path).where(F.col("outcome") == "clean")
     return clean.select(*STATION_KEY, "station", "year", "month", "day", "rainfall", "flag")
 
 
