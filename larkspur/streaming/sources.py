@@ -54,3 +54,13 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
         .load()
     )
     return decode_kafka(raw)
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines from a TCP socket (column ``value``), with an arrival timestamp ``ts``.
+
+    The socket source keeps no replayable positions, so it suits inspection
+    and demos; production jobs read a topic or a folder instead.
+    """
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return raw.select("value", F.current_timestamp().alias("ts"))
