@@ -106,13 +106,6 @@ FROM (SELECT *, coalesce(len(p) = 3 AND p[1] <> '' AND p[2] <> '' AND regexp_ful
         AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL, false) AS ok
       FROM (SELECT DISTINCT kafka_partition, kafka_offset, ts, string_split(msg_value, ' ') AS p FROM click_events))"""
 
-SITE_SHARE_CHI_SQUARE_SQL = f"""WITH {_VALID_CLICKS},
-o AS (SELECT site, count(*) AS n FROM clicks GROUP BY site),
-t AS (SELECT sum(n) * 1.0 / count(*) AS e, count(*) AS k FROM o)
-SELECT sum((n - e) * (n - e) / e) AS statistic, CAST(any_value(k) - 1 AS INTEGER) AS degrees_of_freedom,
-  NULL::DOUBLE AS p_value
-FROM o, t"""
-
 LATENCY_GEOMETRIC_MEAN_SQL = f"""WITH {_VALID_CLICKS}
 SELECT site, count(*)::BIGINT AS n,
   CASE WHEN min(latency) = 0 THEN 0.0 ELSE exp(avg(ln(latency))) END AS geo_mean
