@@ -85,3 +85,16 @@ def geometric_mean(df: DataFrame, value: str, by: Sequence[str] = (), result: st
         .otherwise(F.exp(log_mean))
     )
     return df.groupBy(*by).agg(n.alias("n"), gm.alias(result))
+
+
+def fill_missing(df: DataFrame, col: str, fallback: str, result: str | None = None) -> DataFrame:
+    """``col`` with NULLs replaced by ``fallback`` (a column name), two-argument fill-null style.
+
+    When the two columns have different types both are brought to text, so
+    a number can stand in for a missing name.
+    """
+    types = dict(df.dtypes)
+    a, b = F.col(col), F.col(fallback)
+    if types[col] != types[fallback]:
+        a, b = a.cast("string"), b.cast("string")
+    return df.withColumn(result or col, F.coalesce(a, b))

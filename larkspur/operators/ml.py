@@ -125,3 +125,15 @@ __all__ = [
     "vector_to_array",
     "with_vector",
 ]
+
+
+def classification_accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: n and the share of rows whose prediction equals the label."""
+    hit = (F.col(prediction) == F.col(label)).cast("double")
+    return scored.agg(F.count(F.lit(1)).alias("n"), (F.sum(hit) / F.count(F.lit(1))).alias("accuracy"))
+
+
+def regression_error(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: n, mean squared error and its root."""
+    se = (F.col(prediction) - F.col(label)) ** 2
+    return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(se).alias("mse"), F.sqrt(F.avg(se)).alias("rmse"))

@@ -210,3 +210,47 @@ def parse_weather(weather_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = typed.where(F.col("reason").isNull()).drop("line", "reason")
     rejected = typed.where(F.col("reason").isNotNull()).select(*STATION_KEY, "line", "reason")
     return clean, rejected
+
+
+# ---------------------------------------------------------------- generic
+
+def parse_delimited(lines: DataFrame, column: str, sep: str, fields: Sequence[tuple[str, str, int]],
+                    n_fields: int | None = None, on_error: str = "drop", keep: Sequence[str] = ()) -> DataFrame:
+    """Type delimited text records by position.
+
+    ``fields`` lists (name, Spark type, position).  A record parses when it
+    has ``n_fields`` fields (when given, else enough for every position) and
+    every listed field casts to its type.  ``on_error``: 'drop' keeps parsing
+    records, 'null' keeps all with NULL for bad fields, 'fail' stops the job
+    at the first bad record.  ``keep`` columns are carried along.
+    """
+    if on_error not in ("drop", "null", "fail"):
+        raise ValueError("on_error must be 'drop', 'null' or 'fail'")
+    f = split_fields(F.col(column), sep)
+    need = n_fields if n_fields is not None else max(p for _, _, p in fields) + 1
+    count_ok = (F.size(f) == need) if n_fields is not None else (F.size(f) >= need)
+    typed = [F.get(f, p).try_cast(t) if t != "string" else F.get(f, p) for _, t, p in fields]
+    ok = count_ok
+    for v in typed:
+        ok = ok & v.isNotNull()
+    cols = [*keep, *[F.when(count_ok, v).alias(n) for v, (n, _, _) in zip(typed, fields)]]
+    out = lines.select(*cols, F.coalesce(ok, F.lit(False)).alias("__ok"))
+    if on_error == "drop":
+        return out.where("__ok").drop("__ok")
+    if on_error == "fail":
+        first = fields[0][0]
+        return out.withColumn(first, F.when(F.col("__ok"), F.col(first)).otherwise(
+            F.raise_error(F.lit(f"unparsable record in column {column}")))).drop("__ok")
+    return out.drop("__ok")
+
+
+def parse_vectors(lines: DataFrame, column: str = "value", sep: str = " ", keep: Sequence[str] = ()) -> DataFrame:
+    """Numeric text lines to ``features ARRAY<DOUBLE>``; lines with a non-number are dropped."""
+    parts = F.filter(F.split(F.trim(F.col(column)), _sep_regex(sep), -1), lambda x: x != "")
+    values = F.transform(parts, lambda x: x.try_cast("double"))
+    out = lines.select(*keep, values.alias("features"))
+    return out.where(F.forall("features", lambda x: x.isNotNull()) & (F.size("features") > 0))
+
+
+def _sep_regex(sep: str) -> str:
+    return " +" if sep == " " else "".join("\\" + c if c in r".^$|?*+()[]{}\\" else c for c in sep)

@@ -84,14 +84,24 @@ def _pairwise(df: DataFrame, col: str, d: int, fn, name: str, upper_only: bool =
 
 
 def pearson_matrix(df: DataFrame, col: str = "features", d: int = 10) -> DataFrame:
-    """(i, j, corr) for all ordered pairs; NaN where a feature is constant."""
-    def corr(a, b):
-        c = F.corr(a, b)
-        return F.when(c.isNull() & (F.count(F.lit(1)) > 1), F.lit(float("nan"))).otherwise(c)
-
-    out = _pairwise(df, col, d, corr, "corr")
-    return out.withColumn("corr", F.when((F.col("i") == F.col("j")) & ~F.isnan("corr"), F.lit(1.0))
-                          .otherwise(F.col("corr")))
+    """(i, j, corr) for all ordered pairs; NaN where a feature is constant.
+
+    One aggregate of the d(d+1)/2 sample covariances; each correlation is
+    cov_ij / sqrt(cov_ii * cov_jj), computed from that single row.
+    """
+    rows = complete_vectors(df, col, d)
+    one = rows.agg(*[F.covar_samp(_x(col, i), _x(col, j)).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)])
+    structs = []
+    for i in range(d):
+        for j in range(d):
+            a, b = min(i, j), max(i, j)
+            denom = F.sqrt(F.col(f"c{a}_{a}") * F.col(f"c{b}_{b}"))
+            if i == j:
+                value = F.when(F.col(f"c{a}_{a}") > 0, F.lit(1.0)).otherwise(F.lit(float("nan")))
+            else:
+                value = F.when(denom > 0, F.col(f"c{a}_{b}") / denom).otherwise(F.lit(float("nan")))
+            structs.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), value.alias("corr")))
+    return one.select(F.explode(F.array(*structs)).alias("e")).select("e.*")
 
 
 def covariance_matrix(df: DataFrame, col: str = "features", d: int = 10) -> DataFrame:

@@ -155,11 +155,7 @@ def naive_bayes_classify(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def naive_bayes_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """n test points and the share predicted right by naive Bayes."""
-    scored = naive_bayes_classify(spark, base_dir)
-    return scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.sum((F.col("prediction") == F.col("label")).cast("double")) / F.count(F.lit(1))).alias("accuracy"),
-    )
+    return ml.classification_accuracy(naive_bayes_classify(spark, base_dir))
 
 
 def linear_svm_classify(spark: SparkSession, base_dir: str, max_iter: int = 100) -> DataFrame:
@@ -216,8 +212,7 @@ def linear_regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def regression_error(spark: SparkSession, base_dir: str) -> DataFrame:
     """n, MSE and RMSE of the linear regression on the rows it was fitted on."""
     model, data = _fit_linear(spark, base_dir)
-    err = model.transform(data).select(((F.col("prediction") - F.col("target")) ** 2).alias("se"))
-    return err.agg(F.count(F.lit(1)).alias("n"), F.avg("se").alias("mse"), F.sqrt(F.avg("se")).alias("rmse"))
+    return ml.regression_error(model.transform(data), label="target")
 
 
 def score_with_saved_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
