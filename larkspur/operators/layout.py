@@ -35,7 +35,7 @@ def cluster_by(df: DataFrame, key: Column, n: int, bucket: str = "bucket") -> Da
     return df.withColumn(bucket, b).repartitionById(n, F.col(bucket))
 
 
-def write_by_category(df: DataFrame, category: str, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_by_category(df: DataFrame, category: str, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """One folder per category value holding a single file.
 
     Rows are shuffled by category first so each category is written by one
@@ -44,7 +44,7 @@ def write_by_category(df: DataFrame, category: str, path: str, fmt: str = "parqu
     df.repartition(category).write.mode(mode).partitionBy(category).format(fmt).save(path)
 
 
-def compact(df: DataFrame, n: int, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def compact(df: DataFrame, n: int, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Rewrite ``df`` as exactly ``n`` files (non-empty input), rows unchanged.
 
     Compacting (fewer partitions than now) merges partitions without a

@@ -26,9 +26,7 @@ def parse_click_records(spark: SparkSession, base_dir: str, quarantine_dir: str
     """
     typed = parse_clicks(load_table(spark, base_dir, "click_events"), keep_raw=True)
     if quarantine_dir:
-        typed.where(~F.col("valid")).select("kafka_partition", "kafka_offset", "ts", "msg_value").write.mode(
-            "overwrite"
-        ).parquet(quarantine_dir)
+        typed.where(~F.col("valid")).select("kafka_partition", "kafka_offset", "ts", "msg_value").write.parquet(quarantine_dir)
     return typed.drop("msg_value")
 
 

@@ -25,8 +25,7 @@ def parse_access_records(spark: SparkSession, base_dir: str, on_error: str = "dr
         return parse_access_lines(log, "fail")[0]
     typed, _ = parse_access_lines(log, "all")
     path = out_dir or run_folder(spark, "access_records")
-    typed.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))).write.mode(
-        "overwrite").partitionBy("outcome").parquet(path)
+    typed.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))).write.partitionBy("outcome").parquet(path)
     back = spark.read.parquet(path)
     if on_error == "drop":
         back = back.where(F.col("outcome") == "ok")

@@ -220,7 +220,7 @@ def score_with_saved_model(spark: SparkSession, base_dir: str, model_dir: str |
     model, data = _fit_linear(spark, base_dir)
     data.unpersist()
     path = model_dir or run_folder(spark, "linear_model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = LinearRegressionModel.load(path)
     scored = loaded.transform(ml.with_vector(_complete(spark, base_dir)))
     return scored.select("point_id", F.col("prediction").cast("double"))

@@ -40,7 +40,7 @@ def publish_records(spark: SparkSession, base_dir: str, servers: str | None = No
         publish(messages, servers, topic)
         return messages
     path = outbox or run_folder(spark, "outbox")
-    messages.write.mode("overwrite").json(path)
+    messages.write.json(path)
     return spark.read.schema("key STRING, value STRING").json(path)
 
 

@@ -95,7 +95,7 @@ def cluster_visits_by_host(spark: SparkSession, base_dir: str, n: int = 8, out_d
     visits = _visits(spark, base_dir).select("visit_id", "url")
     laid = cluster_by(visits, url_host(F.col("url")), n)
     if out_dir:
-        laid.write.mode("overwrite").partitionBy("bucket").parquet(out_dir)
+        laid.write.partitionBy("bucket").parquet(out_dir)
     return laid
 
 

@@ -57,7 +57,7 @@ def clean_weather_observations(spark: SparkSession, base_dir: str, out_dir: str
     typed = type_station_lines(_lines(spark, base_dir)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
     )
-    typed.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    typed.write.partitionBy("outcome").parquet(path)
     clean = spark.read.parquet(path).where(F.col("outcome") == "clean")
     return clean.select(*STATION_KEY, "station", "year", "month", "day", "rainfall", "flag")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def write_libsvm(df: DataFrame, path: str, label: str = "label", features: str = "features",
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """Write one LIBSVM line per row from an ARRAY<DOUBLE> feature column."""
     pairs = F.transform(F.col(features), lambda v, i: F.struct((i + 1).alias("i"), v.alias("v")))
     nonzero = F.filter(pairs, lambda p: p["v"] != 0)

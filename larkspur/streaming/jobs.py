@@ -18,7 +18,7 @@ from larkspur.functions.numbers import decimal_or_null
 from larkspur.functions.text import space_tokens, split_fields
 from larkspur.operators.ranges import range_lookup
 from larkspur.operators.records import TOPIC_KEY, click_fields
-from larkspur.streaming.sinks import KeyedStore
+from larkspur.streaming.sinks import KeyedStore, write_batch_once
 
 
 @dataclass
@@ -172,14 +172,15 @@ def ingest_records(records: DataFrame, spec: RunSpec, delay: str = "1 hour") ->
 def per_batch_word_count(lines: DataFrame, spec: RunSpec) -> str:
     """Word counts of each micro-batch on its own, stored under ``batch_id=<id>``.
 
-    Nothing carries over between batches; a replayed batch replaces its folder.
+    Nothing carries over between batches; a replayed batch finds its folder
+    committed and writes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rec = batch.dropDuplicates(TOPIC_KEY)
         counts = rec.select(F.explode(space_tokens(F.col("msg_value"))).alias("word")).groupBy("word").agg(
             F.count(F.lit(1)).alias("count")
         )
-        counts.write.mode("overwrite").parquet(f"{spec.output}/batch_id={batch_id}")
+        write_batch_once(counts, f"{spec.output}/batch_id={batch_id}")
 
     _run(lines.writeStream.foreachBatch(write), spec)
     return spec.output

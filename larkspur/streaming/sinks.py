@@ -1,9 +1,10 @@
 """Idempotent sinks for streaming results.
 
 ``KeyedStore`` keeps one current row per key.  Each micro-batch writes the
-rows whose values changed into its own folder ``batch=<id>``, replacing that
-folder when a batch is replayed after a failure, so replays leave the
-contents unchanged.  Reading the store takes the row of the latest batch per
+rows whose values changed into its own folder ``batch=<id>``.  A batch that
+is replayed after a failure carries the same rows, so a folder already
+committed (``_SUCCESS`` present) is left as it is and the replay writes
+nothing; nothing is ever deleted.  Reading the store takes the row of the latest batch per
 key.  Writes are append-only, so the cost of a batch follows its changes,
 not the size of the store.
 """
@@ -18,6 +19,18 @@ from pyspark.sql import functions as F
 from larkspur.session import path_exists
 
 
+def write_batch_once(batch: DataFrame, path: str) -> None:
+    """Write a micro-batch's rows to ``path`` unless an earlier attempt already committed them.
+
+    A failed attempt leaves no committed data files (only a hidden temporary
+    folder), so the retry appends into the same folder.
+    """
+    spark = batch.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    batch.write.mode("append").parquet(path)
+
+
 class KeyedStore:
     """A table of absolute values by key, upserted once per micro-batch."""
 
@@ -29,7 +42,7 @@ class KeyedStore:
         """Store ``batch`` as the newest values of its keys; empty batches write nothing."""
         if batch.isEmpty():
             return
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        write_batch_once(batch, f"{self.path}/batch={batch_id}")
 
     def writer(self, transform: Callable[[DataFrame], DataFrame] | None = None):
         """A ``foreachBatch`` function that upserts each batch (after an optional transform)."""
