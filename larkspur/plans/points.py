@@ -139,7 +139,7 @@ def train_test_split(spark: SparkSession, base_dir: str, seed: int = 11) -> Data
 
 
 def _train_test(spark, base_dir, non_negative=False):
-    rows = _complete(spark, base_dir)
+    rows = _complete(spark, base_dir).select("point_id", "label", "features")
     if non_negative:
         rows = rows.where(F.forall("features", lambda x: x >= 0))
     train, test = ml.deterministic_split(rows, "point_id")
@@ -194,7 +194,7 @@ def logistic_regression_classify(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def _fit_linear(spark, base_dir):
-    rows = _complete(spark, base_dir).where(F.col("target").isNotNull())
+    rows = _complete(spark, base_dir).where(F.col("target").isNotNull()).select("features", "target")
     data = ml.with_vector(rows).cache()
     model = LinearRegression(featuresCol="fv", labelCol="target", fitIntercept=False, regParam=0.0,
                              solver="normal", standardization=False).fit(data)
