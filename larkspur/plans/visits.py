@@ -89,14 +89,14 @@ def teacher_reports_by_subject(spark: SparkSession, base_dir: str, out_dir: str
 def cluster_visits_by_host(spark: SparkSession, base_dir: str, n: int = 8, out_dir: str | None = None) -> DataFrame:
     """Visit rows laid out so every host's visits share one of ``n`` buckets.
 
-    Each bucket is one partition; with ``out_dir`` the layout is written with
-    one folder per bucket.
+    Each bucket is one partition of the frame and is stored as its own
+    folder (``bucket=<b>``) under ``out_dir``; the stored layout is returned.
     """
     visits = _visits(spark, base_dir).select("visit_id", "url")
     laid = cluster_by(visits, url_host(F.col("url")), n)
-    if out_dir:
-        laid.write.partitionBy("bucket").parquet(out_dir)
-    return laid
+    path = out_dir or run_folder(spark, "visits_by_host")
+    laid.write.partitionBy("bucket").parquet(path)
+    return spark.read.parquet(path).select("visit_id", "url", F.col("bucket").cast("int"))
 
 
 def collect_visits_by_teacher(spark: SparkSession, base_dir: str) -> DataFrame:

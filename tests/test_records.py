@@ -34,3 +34,17 @@ def test_sql_over_views(spark):
     b = spark.createDataFrame([(3,), (4,), (5,), (6,)], "x INT")
     out = sql_over_views(spark, "SELECT x FROM a INTERSECT SELECT x FROM b", a=a, b=b)
     assert sorted(r["x"] for r in out.collect()) == [3, 4]
+
+
+def test_merge_new_keys_is_idempotent(spark, scratch):
+    from larkspur.sources.files import merge_new_keys
+
+    # made-up log lines with a shipped-twice copy
+    rows = [("a.log", 0, "x|1.2.3.4"), ("a.log", 9, "y|5.6.7.8"), ("a.log", 9, "y|5.6.7.8"), ("b.log", 0, "z|-")]
+    df = spark.createDataFrame(rows, "source STRING, byte_offset BIGINT, line STRING")
+    path = f"{scratch}/clean"
+    first = merge_new_keys(spark, df, path, ["source", "byte_offset"]).count()
+    again = merge_new_keys(spark, df, path, ["source", "byte_offset"]).count()
+    more = spark.createDataFrame([("b.log", 5, "w|9.9.9.9")], "source STRING, byte_offset BIGINT, line STRING")
+    grown = merge_new_keys(spark, df.unionByName(more), path, ["source", "byte_offset"]).count()
+    assert (first, again, grown) == (3, 3, 4)
