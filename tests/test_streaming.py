@@ -110,3 +110,44 @@ def test_latency_quartiles_discrete(spark, scratch):
     assert set(v for (s, _), v in got.items() if s == "site") == {(1, 2, 3)}
     assert set(v for (s, _), v in got.items() if s == "other") == {(5, 5, 5)}
     assert len(got) == 6
+
+
+def test_windowed_counts_over_several_batches_and_a_restart(spark, scratch):
+    inbox = os.path.join(scratch, "words")
+    os.makedirs(inbox)
+    rows = _text_rows(0, 90)
+    # the third file arrives late: its records are older than the second file's
+    _write_batch(spark, inbox, "a", rows[:30])
+    _write_batch(spark, inbox, "b", rows[60:])
+    spec = jobs.RunSpec(os.path.join(scratch, "ww"))
+    jobs.windowed_word_count(record_file_stream(spark, inbox, "*.parquet", 1), spec)
+    _write_batch(spark, inbox, "c", rows[30:60] + rows[:5])
+    store = jobs.windowed_word_count(record_file_stream(spark, inbox, "*.parquet", 1), spec)
+    got = {(r["window_start"], r["word"]): r["count"] for r in store.read(spark).collect()}
+    want = {}
+    for _, _, ts, _, value in rows:
+        stripped = value.rstrip(" ")
+        words = [""] if value == "" else ([] if stripped == "" else stripped.split(" "))
+        sec = int((ts - T0).total_seconds())
+        for k in range(3):
+            start = T0 + dt.timedelta(seconds=(sec // 10) * 10 - 10 * k)
+            for w in words:
+                want[(start, w)] = want.get((start, w), 0) + 1
+    assert got == want
+
+
+def test_per_batch_counts_keep_batches_apart(spark, scratch):
+    inbox = os.path.join(scratch, "pb")
+    os.makedirs(inbox)
+    _write_batch(spark, inbox, "a", _text_rows(0, 6))
+    _write_batch(spark, inbox, "b", _text_rows(6, 6))
+    spec = jobs.RunSpec(os.path.join(scratch, "pbjob"))
+    jobs.per_batch_word_count(record_file_stream(spark, inbox, "*.parquet", 1), spec)
+    out = jobs.read_output(spark, spec)
+    per_batch = {r["batch_id"]: r["n"] for r in out.groupBy("batch_id").agg(F.sum("count").alias("n")).collect()}
+    def n_tokens(value):
+        stripped = value.rstrip(" ")
+        return 1 if value == "" else (0 if stripped == "" else len(stripped.split(" ")))
+
+    expected = [sum(n_tokens(r[4]) for r in _text_rows(start, 6)) for start in (0, 6)]
+    assert sorted(per_batch.values()) == sorted(expected)
