@@ -83,25 +83,25 @@ def _pairwise(df: DataFrame, col: str, d: int, fn, name: str, upper_only: bool =
     return one.select(F.explode(F.array(*structs)).alias("e")).select("e.*")
 
 
-def pearson_matrix(df: DataFrame, col: str = "features", d: int = 10) -> DataFrame:
-    """(i, j, corr) for all ordered pairs; NaN where a feature is constant.
+def correlation_matrix(df: DataFrame, col: str = "features", d: int = 10, method: str = "pearson") -> DataFrame:
+    """(i, j, corr) for all ordered pairs by Spark ML's correlation.
 
-    One aggregate of the d(d+1)/2 sample covariances; each correlation is
-    cov_ij / sqrt(cov_ii * cov_jj), computed from that single row.
+    The matrix is built by a tree aggregation over the vectors on the
+    executors (for Spearman after a distributed sort of each column); only
+    the d-by-d result reaches the driver.  Constant features give NaN.
     """
-    rows = complete_vectors(df, col, d)
-    one = rows.agg(*[F.covar_samp(_x(col, i), _x(col, j)).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)])
-    structs = []
-    for i in range(d):
-        for j in range(d):
-            a, b = min(i, j), max(i, j)
-            denom = F.sqrt(F.col(f"c{a}_{a}") * F.col(f"c{b}_{b}"))
-            if i == j:
-                value = F.when(F.col(f"c{a}_{a}") > 0, F.lit(1.0)).otherwise(F.lit(float("nan")))
-            else:
-                value = F.when(denom > 0, F.col(f"c{a}_{b}") / denom).otherwise(F.lit(float("nan")))
-            structs.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), value.alias("corr")))
-    return one.select(F.explode(F.array(*structs)).alias("e")).select("e.*")
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation
+
+    vectors = complete_vectors(df, col, d).select(array_to_vector(F.col(col)).alias("v"))
+    m = Correlation.corr(vectors, "v", method).head()[0].toArray()
+    rows = [(i, j, float(m[i, j])) for i in range(d) for j in range(d)]
+    return df.sparkSession.createDataFrame(rows, "i INT, j INT, corr DOUBLE")
+
+
+def pearson_matrix(df: DataFrame, col: str = "features", d: int = 10) -> DataFrame:
+    """(i, j, corr) Pearson correlation for all ordered pairs; NaN where a feature is constant."""
+    return correlation_matrix(df, col, d, "pearson")
 
 
 def covariance_matrix(df: DataFrame, col: str = "features", d: int = 10) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, Logisti
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.regression import IsotonicRegression, LinearRegression, LinearRegressionModel
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +50,7 @@ def spearman_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     Ranking a column needs a distributed sort per feature; Spark ML's
     correlation does exactly that and returns the d-by-d matrix.
     """
-    vec = ml.with_vector(_complete(spark, base_dir).select("features"), "features", "fv")
-    m = Correlation.corr(vec, "fv", "spearman").head()[0].toArray()
-    rows = [(i, j, float(m[i, j])) for i in range(D) for j in range(D)]
-    return spark.createDataFrame(rows, "i INT, j INT, corr DOUBLE")
+    return st.correlation_matrix(_points(spark, base_dir), "features", D, "spearman")
 
 
 def target_feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
