@@ -6,28 +6,29 @@ redelivered records by (kafka_partition, kafka_offset) and keeps valid ones.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.aggregates import combine_by_key, geometric_mean, two_level_aggregate
 from larkspur.operators.records import parse_clicks, valid_clicks
+from larkspur.operators.sizing import maybe_broadcast
 from larkspur.operators.stats import chi_square_uniform
 from larkspur.session import load_table, run_folder
 
 
-def parse_click_records(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def parse_click_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every distinct click record typed; malformed ones flagged valid = false.
 
-    With ``quarantine_dir`` the malformed records are also written there with
-    their raw value, for inspection.
+    The typed records, raw value included, are written once partitioned by
+    ``valid``: ``out_dir/valid=false`` is the quarantine of malformed records
+    with their raw value.  The result is read back without the raw value.
     """
     typed = parse_clicks(load_table(spark, base_dir, "click_events"), keep_raw=True)
-    if quarantine_dir:
-        typed.where(~F.col("valid")).select("kafka_partition", "kafka_offset", "ts", "msg_value").write.parquet(quarantine_dir)
-    return typed.drop("msg_value")
+    path = out_dir or run_folder(spark, "click_records")
+    typed.write.partitionBy("valid").parquet(path)
+    back = spark.read.parquet(path)
+    return back.select("kafka_partition", "kafka_offset", "ts", "site", "browser", "latency",
+                       F.col("valid").cast("boolean").alias("valid"))
 
 
 def approx_latency_quartiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -69,8 +70,6 @@ def site_browser_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     clicks = valid_clicks(load_table(spark, base_dir, "click_events")).select("site", "browser")
     sites = clicks.select("site").distinct()
     browsers = clicks.select("browser").distinct()
-    from larkspur.operators.sizing import maybe_broadcast
-
     return sites.crossJoin(maybe_broadcast(browsers, 100_000))
 
 

@@ -8,7 +8,6 @@ to resume an earlier run) and returns the job's final result as a table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larkspur.plans.geo import typed_rules
 from larkspur.session import load_table, run_folder

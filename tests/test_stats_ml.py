@@ -1,6 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
 
 from larkspur.operators import matrix as mx
 from larkspur.operators import stats as st
