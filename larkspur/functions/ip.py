@@ -5,31 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One octet: a run of ASCII digits worth 0-255, leading zeros allowed.
-OCTET = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-# Four octets separated by single dots and nothing else (\z: the true end of the text).
-DOTTED_QUAD = rf"^{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}\z"
+# Four runs of ASCII digits separated by single dots and nothing else (\z: the true end of the text).
+DOTTED_QUAD = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
 
-def is_dotted_quad(ip: Column) -> Column:
-    """True when the text is four dot-separated digit runs, each worth 0-255."""
-    return ip.rlike(DOTTED_QUAD)
+def _octets(ip: Column) -> list[Column]:
+    """The four dot-separated parts as BIGINT, clamped to 256 so no product can overflow."""
+    parts = F.split(ip, r"\.", -1)
+    return [F.least(F.get(parts, i).try_cast("bigint"), F.lit(256)) for i in range(4)]
 
 
-def _octet(ip: Column, i: int) -> Column:
-    part = F.substring_index(ip, ".", i + 1)
-    if i:
-        part = F.substring_index(part, ".", -1)
-    return part.try_cast("bigint")
+def is_dotted_quad(ip: Column) -> Column:
+    """True when the text is four dot-separated digit runs, each worth 0-255."""
+    return ip.rlike(DOTTED_QUAD) & (F.greatest(*_octets(ip)) <= 255)
 
 
 def ip_number(ip: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a valid dotted address, else NULL.
 
     Valid means exactly four dot-separated runs of ASCII digits, each 0-255
-    (leading zeros allowed).  A single anchored regular expression validates
-    the text and ``substring_index`` cuts the octets, so no array is built per
-    row; the expression stays cheap when the optimizer repeats it in filters.
+    (leading zeros allowed).  The text is split once (a common subexpression
+    of the test and the number) and matched by one simple anchored pattern.
+    Filters on the result are copied below projections by the optimizer, so
+    callers avoid filtering on it before a join where the join itself drops
+    NULL numbers.
     """
-    number = _octet(ip, 0) * 16777216 + _octet(ip, 1) * 65536 + _octet(ip, 2) * 256 + _octet(ip, 3)
-    return F.when(is_dotted_quad(ip), number)
+    a, b, c, d = _octets(ip)
+    valid = ip.rlike(DOTTED_QUAD) & (F.greatest(a, b, c, d) <= 255)
+    return F.when(valid, a * 16777216 + b * 65536 + c * 256 + d)
