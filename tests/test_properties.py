@@ -23,7 +23,7 @@ def disjoint_ranges(draw):
 @SETTINGS
 @given(ranges=disjoint_ranges(),
        keys=st.lists(st.one_of(st.none(), st.integers(0, (1 << 32) - 1)), min_size=1, max_size=60),
-       bits=st.sampled_from([8, 16, 20]))
+       bits=st.sampled_from([None, 16, 24]))
 def test_range_lookup_matches_brute_force(spark, ranges, keys, bits):
     rdf = spark.createDataFrame(ranges, "lo BIGINT, hi BIGINT, name STRING")
     points = list(enumerate(keys + [r[0] for r in ranges] + [r[1] for r in ranges]))
