@@ -39,10 +39,20 @@ class KeyedStore:
         self.key = list(key)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Store ``batch`` as the newest values of its keys; empty batches write nothing."""
-        if batch.isEmpty():
+        """Store ``batch`` as the newest values of its keys; empty batches write nothing.
+
+        The batch is persisted for the emptiness test and the write, so the
+        micro-batch (and any state update behind it) is computed once.
+        """
+        path = f"{self.path}/batch={batch_id}"
+        if path_exists(batch.sparkSession, f"{path}/_SUCCESS"):
             return
-        write_batch_once(batch, f"{self.path}/batch={batch_id}")
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                batch.write.mode("append").parquet(path)
+        finally:
+            batch.unpersist()
 
     def writer(self, transform: Callable[[DataFrame], DataFrame] | None = None):
         """A ``foreachBatch`` function that upserts each batch (after an optional transform)."""
