@@ -68,7 +68,9 @@ def parse_access_lines(access_log: DataFrame, on_error: str = "drop") -> tuple[D
     f = split_fields(F.col("line"), "|")
     n = F.size(f)
     ts_text = F.get(f, 0)
-    ts = F.when(ts_text.rlike(r"^[0-9]{14}\z"), F.try_to_timestamp(ts_text, F.lit("yyyyMMddHHmmss")))
+    # the text is UTC: parse it with an explicit offset so the session time zone does not matter
+    ts = F.when(ts_text.rlike(r"^[0-9]{14}\z"),
+                F.try_to_timestamp(F.concat(ts_text, F.lit("+0000")), F.lit("yyyyMMddHHmmssZ")))
     status = digits_or_null(F.get(f, 3), "int")
     nbytes = digits_or_null(F.get(f, 4), "bigint")
     reason = (

@@ -114,9 +114,9 @@ def sample_visits(spark: SparkSession, base_dir: str, fraction: float = 0.1, see
 
 def hourly_subject_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """(hour, subject, visits): visits per subject per UTC hour of event time."""
-    typed = _visits(spark, base_dir).select(
-        F.date_trunc("hour", F.col("ts")).alias("hour"), url_subject(F.col("url")).alias("subject")
-    )
+    # whole UTC hours by epoch arithmetic, whatever the session time zone
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / 3600) * 3600)
+    typed = _visits(spark, base_dir).select(hour.alias("hour"), url_subject(F.col("url")).alias("subject"))
     return typed.where(F.col("subject").isNotNull()).groupBy("hour", "subject").agg(F.count(F.lit(1)).alias("visits"))
 
 
