@@ -62,10 +62,57 @@ class KeyedStore:
 
         return write
 
+    @property
+    def snapshot_root(self) -> str:
+        return f"{self.path}_snapshots"
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        if not path_exists(spark, self.snapshot_root):
+            return None
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.snapshot_root)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name[len("upto="):]))
+        return max(ids) if ids else None
+
     def read(self, spark: SparkSession) -> DataFrame | None:
-        """Current contents: the latest stored row of every key (None before the first write)."""
-        if not path_exists(spark, self.path):
+        """Current contents: the latest stored row of every key (None before the first write).
+
+        Starts from the newest snapshot, if any, and reads only the batch
+        folders written after it (pruned by the batch number).
+        """
+        snap = self._latest_snapshot(spark)
+        parts = []
+        if snap is not None:
+            parts.append(spark.read.parquet(f"{self.snapshot_root}/upto={snap}"))
+        if path_exists(spark, self.path):
+            batches = spark.read.parquet(self.path)
+            if snap is not None:
+                batches = batches.where(F.col("batch") > snap)
+            parts.append(batches)
+        if not parts:
             return None
-        rows = spark.read.parquet(self.path)
+        rows = parts[0]
+        for extra in parts[1:]:
+            rows = rows.unionByName(extra, allowMissingColumns=True)
         latest = Window.partitionBy(*self.key).orderBy(F.col("batch").desc())
         return rows.withColumn("__rn", F.row_number().over(latest)).where("__rn = 1").drop("__rn", "batch")
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current contents as a snapshot; later reads skip the batches it covers.
+
+        Returns the last batch number the snapshot covers.  Older folders are
+        left in place (nothing is deleted); a snapshot already written is kept.
+        """
+        if not path_exists(spark, self.path):
+            return None
+        upto = spark.read.parquet(self.path).agg(F.max("batch")).first()[0]
+        if upto is None or upto == self._latest_snapshot(spark):
+            return upto
+        current = self.read(spark).withColumn("batch", F.lit(upto).cast("int"))
+        write_batch_once(current, f"{self.snapshot_root}/upto={upto}")
+        return upto

@@ -151,3 +151,19 @@ def test_per_batch_counts_keep_batches_apart(spark, scratch):
 
     expected = [sum(n_tokens(r[4]) for r in _text_rows(start, 6)) for start in (0, 6)]
     assert sorted(per_batch.values()) == sorted(expected)
+
+
+def test_keyed_store_snapshot_keeps_contents(spark, scratch):
+    from larkspur.streaming.sinks import KeyedStore
+
+    store = KeyedStore(os.path.join(scratch, "store"), ["k"])
+    store.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k STRING, v INT"), 0)
+    store.upsert(spark.createDataFrame([("a", 2)], "k STRING, v INT"), 1)
+    before = sorted(tuple(r) for r in store.read(spark).collect())
+    assert store.compact(spark) == 1
+    store.upsert(spark.createDataFrame([("b", 5), ("c", 1)], "k STRING, v INT"), 2)
+    store.upsert(spark.createDataFrame([("b", 5), ("c", 1)], "k STRING, v INT"), 2)  # a replayed batch
+    store.upsert(spark.createDataFrame([], "k STRING, v INT"), 3)  # an empty batch writes nothing
+    assert before == [("a", 2), ("b", 1)]
+    assert sorted(tuple(r) for r in store.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+    assert not os.path.exists(os.path.join(scratch, "store", "batch=3"))
