@@ -43,30 +43,35 @@ def province_revenue_store_sink(spark: SparkSession, base_dir: str, folder: str
 
 
 def stream_running_word_count(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Running word totals since the start of the text stream, resumable from ``folder``."""
     spec = _spec(spark, "stream_running_word_count", folder)
     store = jobs.running_word_count(table_stream(spark, base_dir, "text_lines"), spec)
     return store.read(spark) or _empty(spark, "word STRING, count BIGINT")
 
 
 def stream_window_word_count(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Word counts per 30-second window sliding every 10 seconds of event time (2-minute watermark)."""
     spec = _spec(spark, "stream_window_word_count", folder)
     store = jobs.windowed_word_count(table_stream(spark, base_dir, "text_lines"), spec)
     return store.read(spark) or _empty(spark, "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT")
 
 
 def stream_page_views(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Valid click views per site in each one-second window of event time."""
     spec = _spec(spark, "stream_page_views", folder)
     store = jobs.page_views(table_stream(spark, base_dir, "click_events"), spec)
     return store.read(spark) or _empty(spark, "window_start TIMESTAMP, site STRING, views BIGINT")
 
 
 def stream_visitor_counts(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Clicks per browser in 15-second windows sliding every 2 seconds."""
     spec = _spec(spark, "stream_visitor_counts", folder)
     store = jobs.visitor_counts(table_stream(spark, base_dir, "click_events"), spec)
     return store.read(spark) or _empty(spark, "window_start TIMESTAMP, window_end TIMESTAMP, browser STRING, clicks BIGINT")
 
 
 def stream_latency_quartiles(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Discrete latency quartiles per site and browser in 30-second windows sliding every 10 seconds."""
     spec = _spec(spark, "stream_latency_quartiles", folder)
     store = jobs.latency_quartiles(table_stream(spark, base_dir, "click_events"), spec)
     return store.read(spark) or _empty(
@@ -74,12 +79,14 @@ def stream_latency_quartiles(spark: SparkSession, base_dir: str, folder: str | N
 
 
 def stream_window_rows(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Every text record tagged with each 5-second window (sliding by 1 second) that holds it."""
     spec = _spec(spark, "stream_window_rows", folder)
     jobs.window_rows(table_stream(spark, base_dir, "text_lines"), spec)
     return jobs.read_output(spark, spec)
 
 
 def stream_resumable_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Click records copied exactly once into a Parquet folder, read back after the stream drains."""
     spec = _spec(spark, "stream_resumable_ingest", folder)
     jobs.ingest_records(table_stream(spark, base_dir, "click_events"), spec)
     return jobs.read_output(spark, spec).select("kafka_partition", "kafka_offset", "ts", "msg_key", "msg_value")
