@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.urls import url_host, url_subject, url_teacher
 from larkspur.operators.aggregates import collect_by_key
+from larkspur.operators.frequent import heavy_hitters
 from larkspur.operators.layout import cluster_by, write_by_category
-from larkspur.operators.ranking import top_k, top_n_per_group, with_position
+from larkspur.operators.ranking import top_n_per_group, with_position
 from larkspur.operators.sampling import keyed_sample
 from larkspur.session import load_table, run_folder
 
@@ -54,16 +55,19 @@ def top_teachers_per_subject(spark: SparkSession, base_dir: str, n: int = 3) ->
     return out.select("subject", "teacher", "visits", F.col("rank").cast("int"))
 
 
-def approx_top_teachers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` most visited teachers with their visit counts.
+def approx_top_teachers(spark: SparkSession, base_dir: str, k: int = 10, counters: int = 2000) -> DataFrame:
+    """The ``k`` most visited teachers with their visit counts, without grouping every teacher.
 
-    Counting per teacher is a hash aggregate whose partial step collapses a
-    popular teacher inside each task, so the shuffle carries one row per
-    (task, teacher); the top ``k`` are then taken without a full sort.  The
-    counts are exact, which is within any stated error bound.
+    Per-partition Misra-Gries summaries find the candidates (every teacher
+    above 2 N / (counters + 1) visits), and only the candidates are counted
+    exactly, so the long tail of rarely visited teachers is never shuffled.
     """
-    counts = teacher_counts(_visits(spark, base_dir))
-    return top_k(counts, k, _by_visits()).select("teacher", "visits")
+    teachers = _visits(spark, base_dir).where(F.col("url").isNotNull()).select(
+        url_teacher(F.col("url")).alias("teacher")
+    )
+    return heavy_hitters(teachers, "teacher", k, counters=counters).select(
+        "teacher", F.col("count").cast("bigint").alias("visits")
+    )
 
 
 def url_parts(spark: SparkSession, base_dir: str) -> DataFrame:
