@@ -72,16 +72,19 @@ def sampled_cosine_similarities(df: DataFrame, key: str, col: str = "features",
     Pass 1 computes the column norms.  Pass 2 keeps the product x_i * x_j of
     a row with probability p_i * p_j, p_i = min(1, sqrt(gamma) / |c_i|), and
     weights it by 1 / (q_i q_j), q_i = min(sqrt(gamma), |c_i|), which makes
-    every estimate unbiased.  gamma grows as 1 / (epsilon^2 * threshold), so
-    pairs at or above ``threshold`` are estimated within about ``epsilon``
-    relative error while small similarities get few samples.  The sampling
+    every estimate unbiased.  gamma = 64 log(d) / (epsilon^2 * threshold), so
+    pairs at or above ``threshold`` are estimated within ``epsilon`` relative
+    error with high probability, while the number of sampled products per
+    pair stays bounded however tall the table is.  The sampling
     is decided by (key, pair, seed), so it repeats on any layout.
     """
     rows = complete_vectors(df, col, d).select(key, col)
     norms = rows.agg(*[F.sqrt(F.sum(F.get(col, i) * F.get(col, i))).alias(f"n{i}") for i in range(d)]).first()
     import math
 
-    gamma = max(10.0 * math.log(max(d, 2)) / threshold, 16.0 / (epsilon * epsilon * threshold))
+    # oversampling: the relative standard deviation of an estimate near the threshold falls as
+    # 1 / sqrt(gamma * threshold); the log(d) factor covers all d * d pairs at once
+    gamma = 64.0 * math.log(max(d, 2)) / (epsilon * epsilon * threshold)
     sg = math.sqrt(gamma)
     norm = [float(norms[f"n{i}"] or 0.0) for i in range(d)]
     p = [min(1.0, sg / n) if n > 0 else 0.0 for n in norm]
