@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larkspur.plans.geo import typed_rules
 from larkspur.session import load_table, run_folder
 from larkspur.streaming import jobs
+from larkspur.streaming.sinks import JdbcKeyedStore
 from larkspur.streaming.sources import table_stream
 
 
@@ -33,11 +34,17 @@ def province_revenue_stream(spark: SparkSession, base_dir: str, folder: str | No
 
 
 def province_revenue_store_sink(spark: SparkSession, base_dir: str, folder: str | None = None,
-                                label: str = "unknown") -> DataFrame:
-    """Store contents after the order stream: absolute province totals upserted per micro-batch."""
+                                label: str = "unknown", jdbc_url: str | None = None,
+                                jdbc_table: str = "province_revenue", jdbc_properties: dict | None = None) -> DataFrame:
+    """Store contents after the order stream: absolute province totals upserted per micro-batch.
+
+    The store is a database table when ``jdbc_url`` is given, else a keyed folder.
+    """
     spec = _spec(spark, "province_revenue_store", folder)
+    store = JdbcKeyedStore(jdbc_url, jdbc_table, ["province"], jdbc_properties) if jdbc_url else None
     store = jobs.running_revenue_by_province(table_stream(spark, base_dir, "order_events"),
-                                             typed_rules(load_table(spark, base_dir, "ip_rules")), spec, label)
+                                             typed_rules(load_table(spark, base_dir, "ip_rules")), spec, label,
+                                             store=store)
     result = store.read(spark) or _empty(spark, "province STRING, revenue DECIMAL(18,2)")
     return result.select("province", "revenue")
 

@@ -61,20 +61,22 @@ def drop_redeliveries(records: DataFrame, delay: str) -> DataFrame:
 
 # ------------------------------------------------------------ keyed running results
 
-def _upsert_job(result: DataFrame, key: list[str], spec: RunSpec) -> KeyedStore:
-    store = KeyedStore(spec.output, key)
+def _upsert_job(result: DataFrame, key: list[str], spec: RunSpec, store=None):
+    store = store or KeyedStore(spec.output, key)
     writer = result.writeStream.outputMode("update").foreachBatch(store.writer())
     _run(writer, spec)
     return store
 
 
 def running_revenue_by_province(orders: DataFrame, rules: DataFrame, spec: RunSpec, label: str = "unknown",
-                                delay: str = "6 hours") -> KeyedStore:
+                                delay: str = "6 hours", store=None):
     """Running revenue per province, upserted as absolute totals after every micro-batch.
 
     Orders are parsed and located exactly as in the batch report; the rule
     table is a static broadcast side of a stream-static join.  State holds
     one total per province plus the redelivery keys inside the watermark.
+    ``store`` is a ``KeyedStore`` (default, a folder under ``spec``) or a
+    ``JdbcKeyedStore`` for a database table.
     """
     rec = drop_redeliveries(orders, delay)
     f = split_fields(F.col("msg_value"), " ")
@@ -84,7 +86,7 @@ def running_revenue_by_province(orders: DataFrame, rules: DataFrame, spec: RunSp
     )
     located = range_lookup(kept, "ip_num", rules, "start_num", "end_num", "province", label)
     totals = located.groupBy("province").agg(F.sum("amount").cast("decimal(18,2)").alias("revenue"))
-    return _upsert_job(totals, ["province"], spec)
+    return _upsert_job(totals, ["province"], spec, store)
 
 
 def running_word_count(lines: DataFrame, spec: RunSpec, delay: str = "10 minutes") -> KeyedStore:

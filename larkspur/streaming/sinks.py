@@ -116,3 +116,74 @@ class KeyedStore:
         current = self.read(spark).withColumn("batch", F.lit(upto).cast("int"))
         write_batch_once(current, f"{self.snapshot_root}/upto={upto}")
         return upto
+
+
+class JdbcKeyedStore:
+    """A database table of absolute values by key, upserted once per micro-batch.
+
+    Each non-empty batch is written to a staging table (parallel JDBC
+    inserts) and merged into the target with one ``MERGE`` statement, so the
+    database applies the upsert; a replayed batch writes the same absolute
+    values again and leaves the table unchanged.  Key columns are created as
+    ``VARCHAR`` so they can be compared; the target table is created on
+    first use.
+    """
+
+    def __init__(self, url: str, table: str, key: list[str], properties: dict | None = None,
+                 key_type: str = "VARCHAR(1024)"):
+        self.url = url
+        self.table = table
+        self.key = list(key)
+        self.properties = dict(properties or {})
+        self.key_type = key_type
+
+    def _connection(self, spark: SparkSession):
+        jvm = spark.sparkContext._jvm
+        if "driver" in self.properties:
+            jvm.java.lang.Class.forName(self.properties["driver"])
+        props = jvm.java.util.Properties()
+        for k, v in self.properties.items():
+            if k != "driver":
+                props.setProperty(k, v)
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
+
+    def _write(self, df: DataFrame, table: str, mode: str) -> None:
+        types = ", ".join(f"{k} {self.key_type}" for k in self.key)
+        df.write.mode(mode).option("createTableColumnTypes", types).jdbc(self.url, table, properties=self.properties)
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            staging = f"{self.table}_batch_{batch_id}"
+            self._write(batch.limit(0), self.table, "append")  # creates the target on first use
+            self._write(batch, staging, "overwrite")
+            # Spark's JDBC writer creates quoted column names, so quote them here too
+            q = {c: '"' + c.replace('"', '""') + '"' for c in batch.columns}
+            values = [c for c in batch.columns if c not in self.key]
+            on = " AND ".join(f"t.{q[k]} = s.{q[k]}" for k in self.key)
+            update = ", ".join(f"{q[c]} = s.{q[c]}" for c in values)
+            merge = (
+                f"MERGE INTO {self.table} t USING {staging} s ON {on} "
+                f"WHEN MATCHED THEN UPDATE SET {update} "
+                f"WHEN NOT MATCHED THEN INSERT ({', '.join(q.values())}) "
+                f"VALUES ({', '.join('s.' + v for v in q.values())})"
+            )
+            conn = self._connection(spark)
+            try:
+                stmt = conn.createStatement()
+                stmt.executeUpdate(merge)
+                stmt.executeUpdate(f"DROP TABLE {staging}")  # the staging table is this batch's own
+                stmt.close()
+            finally:
+                conn.close()
+        finally:
+            batch.unpersist()
+
+    def writer(self):
+        return self.upsert
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.jdbc(self.url, self.table, properties=self.properties)

@@ -167,3 +167,26 @@ def test_keyed_store_snapshot_keeps_contents(spark, scratch):
     assert before == [("a", 2), ("b", 1)]
     assert sorted(tuple(r) for r in store.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
     assert not os.path.exists(os.path.join(scratch, "store", "batch=3"))
+
+
+def test_database_store_survives_a_restart(spark, scratch):
+    import uuid
+
+    from larkspur.streaming.sinks import JdbcKeyedStore
+
+    inbox = os.path.join(scratch, "orders_db")
+    os.makedirs(inbox)
+    # made-up order messages: epoch_ms client_ip user sku amount
+    msgs = ["1 1.0.0.5 u1 s1 10.50", "2 1.0.1.9 u2 s2 -3", "3 9.9.9.9 u3 s1 7.25", "4 1.0.0.7 u4 s3 1"]
+    rows = [(0, i, T0 + dt.timedelta(minutes=i), None, m) for i, m in enumerate(msgs)]
+    rules = spark.createDataFrame([(16777216, 16777471, "East"), (16777472, 16777727, "West")],
+                                  "start_num BIGINT, end_num BIGINT, province STRING")
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    store = JdbcKeyedStore(f"jdbc:derby:memory:r{uuid.uuid4().hex};create=true", "totals", ["province"], props)
+    spec = jobs.RunSpec(os.path.join(scratch, "revdb"))
+    _write_batch(spark, inbox, "a", rows[:2])
+    jobs.running_revenue_by_province(record_file_stream(spark, inbox, "*.parquet"), rules, spec, store=store)
+    _write_batch(spark, inbox, "b", rows[1:])
+    jobs.running_revenue_by_province(record_file_stream(spark, inbox, "*.parquet"), rules, spec, store=store)
+    got = {r["province"]: float(r["revenue"]) for r in store.read(spark).collect()}
+    assert got == {"East": 11.5, "West": -3.0, "unknown": 7.25}
