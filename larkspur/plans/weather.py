@@ -20,15 +20,26 @@ def _lines(spark, base_dir):
 
 
 def rainfall_by_year(spark: SparkSession, base_dir: str, scale: int = 365) -> DataFrame:
-    """(year, total, rank): scale * yearly sum of clean amounts, highest first."""
-    lines = dedupe(_lines(spark, base_dir), STATION_KEY, ["line"])
+    """(year, total, rank): scale * yearly sum of clean amounts, highest first.
+
+    Each line is split once in a projection that yields its year and its
+    amount (NULL when the line is malformed, missing or suspect); copies of a
+    line are then removed on this narrow projection, and years without any
+    kept amount are dropped after the aggregation.  No per-row filter is
+    left, so the split is not repeated for a filter (Spark does not share
+    subexpressions between a filter and a projection).
+    """
     f = station_fields()
     amount = decimal_or_null(F.get(f, 11), 18, 1)
-    kept = lines.where(
-        (F.size(f) == 15) & (F.get(f, 13) != SUSPECT_FLAG) & (F.get(f, 11) != MISSING_AMOUNT) & amount.isNotNull()
-    ).select(F.get(f, 1).alias("year"), amount.alias("amount"))
-    totals = kept.groupBy("year").agg((F.sum("amount") * F.lit(scale)).cast("decimal(20,1)").alias("total"))
-    ranked = with_position(totals, [F.col("total").desc(), F.col("year").asc()], name="rank")
+    kept = (F.size(f) == 15) & (F.get(f, 13) != SUSPECT_FLAG) & (F.get(f, 11) != MISSING_AMOUNT)
+    per_line = _lines(spark, base_dir).select(
+        *STATION_KEY, F.get(f, 1).alias("year"), F.when(kept, amount).alias("amount")
+    ).distinct()
+    totals = per_line.groupBy("year").agg(
+        (F.sum("amount") * F.lit(scale)).cast("decimal(20,1)").alias("total"),
+        F.count("amount").alias("kept"),
+    ).where(F.col("kept") > 0)
+    ranked = with_position(totals.select("year", "total"), [F.col("total").desc(), F.col("year").asc()], name="rank")
     return ranked.select("year", "total", F.col("rank").cast("int"))
 
 
