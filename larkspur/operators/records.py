@@ -120,17 +120,18 @@ def parse_orders(order_events: DataFrame, extra: Sequence[str] = ()) -> DataFram
     One row per distinct (kafka_partition, kafka_offset) with at least five
     fields and a plain decimal amount in field 4.  Columns: the record key,
     ``ip`` (field 1), ``sku`` (field 3), ``amount`` DECIMAL(18,2), plus ``extra``.
+
+    Fields are typed in one projection (the split is shared), copies are
+    removed by key, and only then are records without an amount dropped: a
+    filter above the deduplication cannot be pushed back to the scan, where
+    Spark would recompute the split for the filter.
     """
-    rec = dedupe(order_events, TOPIC_KEY, ["msg_value", *extra])
     f = split_fields(F.col("msg_value"), " ")
-    amount = decimal_or_null(F.get(f, 4), 18, 2)
-    return rec.where((F.size(f) >= 5) & amount.isNotNull()).select(
-        *TOPIC_KEY,
-        *extra,
-        F.get(f, 1).alias("ip"),
-        F.get(f, 3).alias("sku"),
-        amount.alias("amount"),
+    amount = F.when(F.size(f) >= 5, decimal_or_null(F.get(f, 4), 18, 2))
+    typed = order_events.select(
+        *TOPIC_KEY, *extra, F.get(f, 1).alias("ip"), F.get(f, 3).alias("sku"), amount.alias("amount")
     )
+    return typed.dropDuplicates(TOPIC_KEY).where(F.col("amount").isNotNull())
 
 
 def order_addresses(order_events: DataFrame) -> DataFrame:
@@ -155,12 +156,15 @@ def click_fields(msg_value_col="msg_value"):
 
 
 def parse_clicks(click_events: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Every distinct click record typed, malformed ones with NULL fields and valid = false."""
-    rec = dedupe(click_events, TOPIC_KEY, ["ts", "msg_value"])
+    """Every distinct click record typed, malformed ones with NULL fields and valid = false.
+
+    Typed in one projection, then deduplicated by key; callers filter on
+    ``valid`` above the deduplication, where the filter stays.
+    """
     cols = [*TOPIC_KEY, "ts", *click_fields()]
     if keep_raw:
         cols.append("msg_value")
-    return rec.select(*cols)
+    return click_events.select(*cols).dropDuplicates(TOPIC_KEY)
 
 
 def valid_clicks(click_events: DataFrame) -> DataFrame:
