@@ -61,3 +61,31 @@ def test_positions_follow_the_order_on_any_layout(spark, rows, parts):
     got = [(r["score"], r["id"]) for r in out.orderBy("position").collect()]
     assert got == sorted(rows, key=lambda r: (-r[0], r[1]))
     assert sorted(r["position"] for r in out.collect()) == list(range(1, len(rows) + 1))
+
+
+def _ip_number_by_definition(text):
+    if text is None:
+        return None
+    parts = text.split(".")
+    if len(parts) != 4 or not all(p and all("0" <= ch <= "9" for ch in p) for p in parts):
+        return None
+    values = [int(p) for p in parts]
+    if any(v > 255 for v in values):
+        return None
+    return values[0] * 16777216 + values[1] * 65536 + values[2] * 256 + values[3]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(
+    st.none(),
+    st.text(alphabet="0123456789.", max_size=16),
+    st.text(alphabet="0123456789. ,-+a", max_size=16),
+    st.tuples(*[st.integers(0, 300)] * 4).map(lambda t: ".".join(map(str, t))),
+    st.tuples(*[st.integers(0, 255)] * 4).map(lambda t: ".".join(f"{x:03d}" for x in t)),
+), min_size=1, max_size=40))
+def test_ip_number_matches_its_definition(spark, texts):
+    from larkspur.functions.ip import ip_number
+
+    df = spark.createDataFrame([(t,) for t in texts], "ip STRING")
+    got = [r[0] for r in df.select(ip_number(F.col("ip"))).collect()]
+    assert got == [_ip_number_by_definition(t) for t in texts]
