@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from larkspur.functions.ip import ip_number
 from larkspur.functions.numbers import decimal_or_null, digits_or_null
@@ -50,6 +51,24 @@ def access_numbers(access_log: DataFrame) -> DataFrame:
 
 ACCESS_COLUMNS = ["ts", "ip", "request", "status", "bytes", "referrer", "agent"]
 
+# The typed access record: line identity, then the seven fields of a log line.
+ACCESS_SCHEMA = StructType([
+    StructField("source", StringType()),
+    StructField("byte_offset", LongType()),
+    StructField("ts", TimestampType()),
+    StructField("ip", StringType()),
+    StructField("request", StringType()),
+    StructField("status", IntegerType()),
+    StructField("bytes", LongType()),
+    StructField("referrer", StringType()),
+    StructField("agent", StringType()),
+])
+
+
+def apply_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select and cast the columns of ``schema``, in its order and with its types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
 
 def parse_access_lines(access_log: DataFrame, on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
     """Type access-log lines ``yyyyMMddHHmmss|ip|request|status|bytes|referrer|agent``.

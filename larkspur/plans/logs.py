@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.layout import compact, partition_profile as profile_partitions
-from larkspur.operators.records import ACCESS_COLUMNS, LOG_KEY, parse_access_lines
+from larkspur.operators.records import ACCESS_SCHEMA, LOG_KEY, apply_schema, parse_access_lines
 from larkspur.session import load_table, run_folder
 from larkspur.sources.files import merge_new_keys
 
@@ -22,14 +22,14 @@ def parse_access_records(spark: SparkSession, base_dir: str, on_error: str = "dr
     """
     log = load_table(spark, base_dir, "access_log")
     if on_error == "fail":
-        return parse_access_lines(log, "fail")[0]
+        return apply_schema(parse_access_lines(log, "fail")[0], ACCESS_SCHEMA)
     typed, _ = parse_access_lines(log, "all")
     path = out_dir or run_folder(spark, "access_records")
     typed.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))).write.partitionBy("outcome").parquet(path)
     back = spark.read.parquet(path)
     if on_error == "drop":
         back = back.where(F.col("outcome") == "ok")
-    return back.select(*LOG_KEY, *ACCESS_COLUMNS)
+    return apply_schema(back, ACCESS_SCHEMA)
 
 
 def dedupe_access_lines(spark: SparkSession, base_dir: str, clean_dir: str | None = None) -> DataFrame:

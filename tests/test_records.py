@@ -48,3 +48,23 @@ def test_merge_new_keys_is_idempotent(spark, scratch):
     more = spark.createDataFrame([("b.log", 5, "w|9.9.9.9")], "source STRING, byte_offset BIGINT, line STRING")
     grown = merge_new_keys(spark, df.unionByName(more), path, ["source", "byte_offset"]).count()
     assert (first, again, grown) == (3, 3, 4)
+
+
+def test_access_line_modes(spark):
+    from larkspur.operators.records import parse_access_lines
+
+    # made-up log lines: good, short, bad time, bad status, shipped twice
+    rows = [("a", 0, "20260301000033|1.2.3.4|GET /x|200|10|-|curl"),
+            ("a", 1, "20260301000033"),
+            ("a", 2, "2026-03-01|1.2.3.4|GET /x|200|10|-|curl"),
+            ("a", 3, "20260301000034|1.2.3.4|GET /x|2x0|10|-|curl"),
+            ("a", 0, "20260301000033|1.2.3.4|GET /x|200|10|-|curl")]
+    log = spark.createDataFrame(rows, "source STRING, byte_offset BIGINT, line STRING")
+    parsed, rejected = parse_access_lines(log, "drop")
+    assert [(r["byte_offset"], r["status"], r["bytes"]) for r in parsed.collect()] == [(0, 200, 10)]
+    assert sorted((r["byte_offset"], r["reason"]) for r in rejected.collect()) == [
+        (1, "field count"), (2, "timestamp"), (3, "status")]
+    nulls = {r["byte_offset"]: r for r in parse_access_lines(log, "null")[0].collect()}
+    assert len(nulls) == 4 and nulls[3]["status"] is None and nulls[3]["ip"] == "1.2.3.4" and nulls[2]["ts"] is None
+    with pytest.raises(Exception):
+        parse_access_lines(log, "fail")[0].collect()
