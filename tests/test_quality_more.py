@@ -107,3 +107,13 @@ def test_sampled_similarities_on_a_tall_table(spark):
         if value >= 0.5:
             assert abs(approx[pair] - value) <= 0.1 * value
     df.unpersist()
+
+
+def test_teacher_reports_one_file_per_subject(spark, small, tmp_path):
+    out = str(tmp_path / "reports")
+    rows = visits.teacher_reports_by_subject(spark, small, out_dir=out)
+    folders = [d for d in os.listdir(out) if d.startswith("subject=")]
+    assert len(folders) == rows.select("subject").distinct().count() > 0
+    for d in folders:
+        files = [f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]
+        assert len(files) == 1
