@@ -18,6 +18,7 @@ from larkspur.functions.numbers import decimal_or_null
 from larkspur.functions.text import space_tokens, split_fields
 from larkspur.operators.ranges import range_lookup
 from larkspur.operators.records import TOPIC_KEY, click_fields
+from larkspur.session import path_exists
 from larkspur.streaming.sinks import KeyedStore, write_batch_once
 
 
@@ -43,8 +44,28 @@ def _trigger(writer, spec: RunSpec):
     return writer.trigger(availableNow=True)
 
 
-def _run(writer, spec: RunSpec):
-    query = _trigger(writer.option("checkpointLocation", spec.checkpoint), spec).start()
+def _state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stream's state: the session's shuffle partitions, at most twice the cores.
+
+    A stream keeps this number for the life of its checkpoint, and each
+    micro-batch runs one task per state partition, so more partitions than
+    cores only adds per-batch overhead.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
+def _run(writer, spec: RunSpec, spark: SparkSession):
+    writer = _trigger(writer.option("checkpointLocation", spec.checkpoint), spec)
+    if path_exists(spark, spec.checkpoint):
+        query = writer.start()  # a resumed stream keeps the partitioning stored in its checkpoint
+    else:
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(_state_partitions(spark)))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
     if not spec.processing_time:
         query.awaitTermination()
     return query
@@ -64,7 +85,7 @@ def drop_redeliveries(records: DataFrame, delay: str) -> DataFrame:
 def _upsert_job(result: DataFrame, key: list[str], spec: RunSpec, store=None):
     store = store or KeyedStore(spec.output, key)
     writer = result.writeStream.outputMode("update").foreachBatch(store.writer())
-    _run(writer, spec)
+    _run(writer, spec, result.sparkSession)
     return store
 
 
@@ -160,14 +181,15 @@ def window_rows(lines: DataFrame, spec: RunSpec, size: str = "5 seconds", slide:
     tagged = rec.select(F.window("ts", size, slide).alias("window"), *TOPIC_KEY, "msg_value").select(
         *_window_cols(), *TOPIC_KEY, "msg_value"
     )
-    _run(tagged.writeStream.outputMode("append").format("parquet").option("path", spec.output), spec)
+    _run(tagged.writeStream.outputMode("append").format("parquet").option("path", spec.output), spec,
+         tagged.sparkSession)
     return spec.output
 
 
 def ingest_records(records: DataFrame, spec: RunSpec, delay: str = "1 hour") -> str:
     """Copy every record once into a Parquet folder, surviving restarts through the checkpoint."""
     rec = drop_redeliveries(records, delay)
-    _run(rec.writeStream.outputMode("append").format("parquet").option("path", spec.output), spec)
+    _run(rec.writeStream.outputMode("append").format("parquet").option("path", spec.output), spec, rec.sparkSession)
     return spec.output
 
 
@@ -184,14 +206,14 @@ def per_batch_word_count(lines: DataFrame, spec: RunSpec) -> str:
         )
         write_batch_once(counts, f"{spec.output}/batch_id={batch_id}")
 
-    _run(lines.writeStream.foreachBatch(write), spec)
+    _run(lines.writeStream.foreachBatch(write), spec, lines.sparkSession)
     return spec.output
 
 
 def preview(records: DataFrame, spec: RunSpec, rows: int = 20):
     """Print each micro-batch to the console (first ``rows`` rows) at the trigger interval."""
     writer = records.writeStream.format("console").option("numRows", rows).option("truncate", "false")
-    return _run(writer, spec)
+    return _run(writer, spec, records.sparkSession)
 
 
 def read_output(spark: SparkSession, spec: RunSpec) -> DataFrame:
