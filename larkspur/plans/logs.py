@@ -36,7 +36,8 @@ def dedupe_access_lines(spark: SparkSession, base_dir: str, clean_dir: str | Non
     """Merge the access log into a clean table keyed by (source, byte_offset), new keys only."""
     table = clean_dir or run_folder(spark, "access_clean")
     log = load_table(spark, base_dir, "access_log").select(*LOG_KEY, "line")
-    return merge_new_keys(spark, log, table, LOG_KEY).select(*LOG_KEY, "line")
+    # partitioned by source, so later merges read only the sources their new lines touch
+    return merge_new_keys(spark, log, table, LOG_KEY, partition_by="source").select(*LOG_KEY, "line")
 
 
 def compact_table(spark: SparkSession, base_dir: str, n: int = 4, out_dir: str | None = None) -> DataFrame:

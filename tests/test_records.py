@@ -68,3 +68,18 @@ def test_access_line_modes(spark):
     assert len(nulls) == 4 and nulls[3]["status"] is None and nulls[3]["ip"] == "1.2.3.4" and nulls[2]["ts"] is None
     with pytest.raises(Exception):
         parse_access_lines(log, "fail")[0].collect()
+
+
+def test_partitioned_merge_reads_only_touched_sources(spark, scratch):
+    from larkspur.sources.files import merge_new_keys
+
+    schema = "source STRING, byte_offset BIGINT, line STRING"
+    path = f"{scratch}/clean_by_source"
+    first = spark.createDataFrame([("a.log", 0, "x"), ("b.log", 0, "y"), ("b.log", 0, "y")], schema)
+    assert merge_new_keys(spark, first, path, ["source", "byte_offset"], partition_by="source").count() == 2
+    second = spark.createDataFrame([("b.log", 0, "y"), ("b.log", 7, "z"), ("c.log", 1, "w")], schema)
+    out = merge_new_keys(spark, second, path, ["source", "byte_offset"], partition_by="source")
+    assert sorted((r["source"], r["byte_offset"]) for r in out.collect()) == [
+        ("a.log", 0), ("b.log", 0), ("b.log", 7), ("c.log", 1)]
+    scan = spark.read.parquet(path).select("source", "byte_offset").where("source in ('b.log')")
+    assert "PartitionFilters: [isnotnull(source" in scan._jdf.queryExecution().executedPlan().toString()
