@@ -117,3 +117,15 @@ def test_teacher_reports_one_file_per_subject(spark, small, tmp_path):
     for d in folders:
         files = [f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]
         assert len(files) == 1
+
+
+def test_access_records_modes_on_the_log(spark, small, tmp_path):
+    from larkspur.plans import logs
+
+    distinct_lines = spark.read.parquet(f"{small}/access_log.parquet").select("source", "byte_offset").distinct().count()
+    every = logs.parse_access_records(spark, small, on_error="null", out_dir=str(tmp_path / "n"))
+    kept = logs.parse_access_records(spark, small, on_error="drop", out_dir=str(tmp_path / "d"))
+    assert every.count() == distinct_lines > kept.count() > 0
+    assert os.path.isdir(tmp_path / "d" / "outcome=rejected")
+    with pytest.raises(Exception):
+        logs.parse_access_records(spark, small, on_error="fail").count()
