@@ -119,15 +119,13 @@ def parse_access_lines(access_log: DataFrame, on_error: str = "drop") -> tuple[D
     elif on_error == "null":
         parsed = typed.select(*out_cols)
     else:
-        parsed = typed.select(
-            *LOG_KEY,
-            F.when(
-                F.col("_reason").isNotNull(),
-                F.raise_error(F.concat(F.lit("unparsable access line: "), F.col("source"), F.lit("@"),
-                                       F.col("byte_offset").cast("string"), F.lit(" "), F.col("_reason"))),
-            ).otherwise(F.col("ts")).cast("timestamp").alias("ts"),
-            *ACCESS_COLUMNS[1:],
+        # a row filter is never pruned away, so any action over the result meets a bad line
+        failure = F.when(
+            F.col("_reason").isNotNull(),
+            F.raise_error(F.concat(F.lit("unparsable access line: "), F.col("source"), F.lit("@"),
+                                   F.col("byte_offset").cast("string"), F.lit(" "), F.col("_reason"))),
         )
+        parsed = typed.where(failure.isNull()).select(*out_cols)
     return parsed, rejected
 
 
@@ -263,9 +261,9 @@ def parse_delimited(lines: DataFrame, column: str, sep: str, fields: Sequence[tu
     if on_error == "drop":
         return out.where("__ok").drop("__ok")
     if on_error == "fail":
-        first = fields[0][0]
-        return out.withColumn(first, F.when(F.col("__ok"), F.col(first)).otherwise(
-            F.raise_error(F.lit(f"unparsable record in column {column}")))).drop("__ok")
+        # a row filter is never pruned away, so any action over the result meets a bad record
+        failure = F.when(~F.col("__ok"), F.raise_error(F.lit(f"unparsable record in column {column}")))
+        return out.where(failure.isNull()).drop("__ok")
     return out.drop("__ok")
 
 

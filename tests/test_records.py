@@ -16,6 +16,10 @@ def test_parse_delimited_modes(spark):
                           (4, "dee", 40, 2.0)], key=repr)
     with pytest.raises(Exception):
         parse_delimited(lines, "value", ",", fields, n_fields=4, on_error="fail").collect()
+    with pytest.raises(Exception):
+        parse_delimited(lines, "value", ",", fields, n_fields=4, on_error="fail").count()
+    clean = lines.where("value like '1,%' or value like '4,%'")
+    assert parse_delimited(clean, "value", ",", fields, n_fields=4, on_error="fail").count() == 2
 
 
 def test_parse_vectors(spark):
