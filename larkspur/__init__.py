@@ -13,6 +13,8 @@ Sub-packages:
 * ``operators``  reusable table operators (range lookup, ranking, layout, stats, ML)
 * ``plans``      the named report jobs built from the operators
 * ``streaming``  Structured Streaming versions of the running and windowed reports
+
+``python -m larkspur list`` shows every job; ``python -m larkspur JOB BASE_DIR`` runs one.
 """
 
 __version__ = "0.1.0"
