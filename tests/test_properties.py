@@ -1,5 +1,6 @@
 """Property tests: operators agree with brute-force definitions on generated inputs."""
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -89,3 +90,54 @@ def test_ip_number_matches_its_definition(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "ip STRING")
     got = [r[0] for r in df.select(ip_number(F.col("ip"))).collect()]
     assert got == [_ip_number_by_definition(t) for t in texts]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from("ABC"), st.integers(0, 3), st.integers(0, 9)), min_size=1, max_size=40,
+                unique_by=lambda t: (t[1], t[2])),
+       st.integers(1, 6))
+def test_combine_by_key_matches_its_definition(spark, rows, parts):
+    from larkspur.operators.aggregates import combine_by_key
+
+    data = [(k, g, o, str(o * 7 % 10)) for k, g, o in rows]
+    df = spark.createDataFrame(data, "k STRING, g INT, o INT, v STRING").repartition(parts)
+    got = {r["k"]: r["combined"] for r in combine_by_key(df, "k", "g", "o", "v").collect()}
+    want = {}
+    for key in {r[0] for r in data}:
+        pieces = []
+        for group in sorted({r[1] for r in data if r[0] == key}):
+            vals = [r[3] for r in sorted(d for d in data if d[0] == key and d[1] == group)]
+            pieces.append(vals[0] + "_" + "".join("@" + v for v in vals[1:]))
+        want[key] = "$".join(pieces)
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(-5, 50)), min_size=1, max_size=40), st.integers(1, 6),
+       st.integers(0, 3))
+def test_two_level_aggregate_is_layout_free(spark, rows, parts, zero):
+    from larkspur.operators.aggregates import two_level_aggregate
+
+    df = spark.createDataFrame(rows, "g INT, v INT").repartition(parts)
+    r = two_level_aggregate(df, "g", "v", zero).first()
+    sums = {}
+    for g, v in rows:
+        sums[g] = sums.get(g, zero) + v
+    product = float(zero)
+    for s in sums.values():
+        product *= s
+    assert r["fold_total"] == zero + sum(sums.values())
+    assert r["product_total"] == pytest.approx(product)
+
+
+@SETTINGS
+@given(st.sets(st.integers(-10_000, 10_000), min_size=1, max_size=60), st.integers(1, 7))
+def test_bucket_layout_matches_its_definition(spark, ids, n):
+    from larkspur.operators.layout import bucket_and_sort
+
+    df = spark.createDataFrame([(i,) for i in ids], "id BIGINT").repartition(3)
+    parts = bucket_and_sort(df, "id", n).rdd.glom().collect()
+    assert len(parts) == n
+    for b, part in enumerate(parts):
+        assert [r["id"] for r in part] == sorted(i for i in ids if i % n == b)
+        assert [r["seq"] for r in part] == list(range(1, len(part) + 1))
