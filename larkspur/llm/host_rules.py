@@ -57,16 +57,18 @@ def repeated_words(texts: DataFrame) -> DataFrame:
 
 
 def measure_texts(documents: DataFrame) -> DataFrame:
-    """(doc_id, source, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words).
+    """(row, doc_id, source, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words).
 
-    A null text has no words or lines. Keeps every row.
+    ``row`` holds all columns of the input. A null text has no words or lines. Keeps every row.
     """
     text = F.coalesce("text", F.lit(""))
     bare = F.regexp_replace(text, r"^[ \t-\r]+|[ \t-\r]+$", "")
-    texts = documents.select("doc_id", "source", text.alias("text"), F.when(bare != "", F.split(bare, r"[ \t-\r]+")).otherwise(F.array().cast("array<string>")).alias("tokens"))
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
+    texts = documents.select(row, "doc_id", "source", text.alias("text"), F.when(bare != "", F.split(bare, r"[ \t-\r]+")).otherwise(F.array().cast("array<string>")).alias("tokens"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.ltrim(F.lit(SPACE), x) != "")
     texts = repeated_words(texts.withColumn("lines", lines).withColumn("runs", run_hashes(F.col("tokens"))))
     return texts.select(
+        "row",
         "doc_id",
         "source",
         F.size("tokens").cast("long").alias("n_words"),
@@ -101,8 +103,9 @@ def judge_texts(documents: DataFrame, bad_host: float = BAD_HOST) -> DataFrame:
     loose = (F.col("n_symbols") > MAX_SIGNS_PER_WORD * words) | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("n_lines"))
     judged = measure_texts(documents).withColumn("base_failed", base).withColumn("fails", F.col("base_failed") | loose)
     verdicts = host_verdicts(judged, bad_host).select(F.col("source").alias("host"), "bad")
-    kept = ~F.col("base_failed") & ~(F.col("fails") & F.coalesce("bad", F.lit(False)))
-    return judged.join(verdicts, F.col("source").eqNullSafe(F.col("host")), "left").withColumn("kept", kept)
+    # One number, not a conjunction: as a filter, its parts would be pushed below and measured again.
+    faults = F.greatest(F.col("base_failed").cast("int"), (F.col("fails") & F.coalesce("bad", F.lit(False))).cast("int"))
+    return judged.join(verdicts, F.col("source").eqNullSafe(F.col("host")), "left").withColumn("kept", faults == 0)
 
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,10 +19,10 @@ from larkspur.llm.arrays import row_blocks, text_buffer
 from larkspur.session import load_table
 
 CHUNK, OVERLAP = 512, 32
-FILTERS, WIDTH = 16, 5
+FILTERS, WIDTH = 12, 5
 #: Labelled texts that the network learns from, and bytes of text they may hold together.
 TRAIN_ROWS, TRAIN_BYTES = 4000, 24 << 20
-STEPS, BATCH, RATE = 500, 64, 0.01
+STEPS, BATCH, RATE = 400, 32, 0.02
 #: Texts scored below this are rejected.
 ACCEPT = 0.3
 
