@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.session import load_table
+from larkspur.session import load_table, run_folder
 
 SPACE = " \t\n\x0b\f\r"
 SIGNS = "#*$%&|<>"
@@ -56,14 +56,14 @@ def repeated_words(texts: DataFrame) -> DataFrame:
     return out.withColumn("n_repeat_words", F.coalesce(F.when(count > 0, covered), F.lit(0)).cast("long")).drop("placed")
 
 
-def measure_texts(documents: DataFrame) -> DataFrame:
+def measure_texts(documents: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """(row, doc_id, source, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words).
 
-    ``row`` holds all columns of the input. A null text has no words or lines. Keeps every row.
+    ``row`` holds the columns named in ``carry``, or only ``doc_id``. A null text has no words or lines. Keeps every row.
     """
     text = F.coalesce("text", F.lit(""))
     bare = F.regexp_replace(text, r"^[ \t-\r]+|[ \t-\r]+$", "")
-    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
+    row = F.struct(*(F.col(f"`{c}`") for c in carry or ["doc_id"])).alias("row")
     texts = documents.select(row, "doc_id", "source", text.alias("text"), F.when(bare != "", F.split(bare, r"[ \t-\r]+")).otherwise(F.array().cast("array<string>")).alias("tokens"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.ltrim(F.lit(SPACE), x) != "")
     texts = repeated_words(texts.withColumn("lines", lines).withColumn("runs", run_hashes(F.col("tokens"))))
@@ -96,16 +96,20 @@ def host_verdicts(judged: DataFrame, bad_host: float = BAD_HOST) -> DataFrame:
     return hosts.crossJoin(F.broadcast(prior)).select("source", (shrunk > bad_host).alias("bad"))  # the prior is one row
 
 
-def judge_texts(documents: DataFrame, bad_host: float = BAD_HOST) -> DataFrame:
-    """The measures of each text with ``base_failed`` and ``kept``. A null source is a host of its own."""
+def judge_texts(documents: DataFrame, bad_host: float = BAD_HOST, carry: list[str] | None = None) -> DataFrame:
+    """The measures of each text with ``base_failed`` and ``kept``. A null source is a host of its own.
+
+    The measures are written to the shared checkpoint folder, because hosts and texts both need them.
+    """
     words = F.col("n_words")
     base = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
     loose = (F.col("n_symbols") > MAX_SIGNS_PER_WORD * words) | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("n_lines"))
-    judged = measure_texts(documents).withColumn("base_failed", base).withColumn("fails", F.col("base_failed") | loose)
+    path = run_folder(documents.sparkSession, "host_rules")
+    measure_texts(documents, carry).write.parquet(path)
+    judged = documents.sparkSession.read.parquet(path).withColumn("base_failed", base).withColumn("fails", F.col("base_failed") | loose)
     verdicts = host_verdicts(judged, bad_host).select(F.col("source").alias("host"), "bad")
-    # One number, not a conjunction: as a filter, its parts would be pushed below and measured again.
-    faults = F.greatest(F.col("base_failed").cast("int"), (F.col("fails") & F.coalesce("bad", F.lit(False))).cast("int"))
-    return judged.join(verdicts, F.col("source").eqNullSafe(F.col("host")), "left").withColumn("kept", faults == 0)
+    kept = ~F.col("base_failed") & ~(F.col("fails") & F.coalesce("bad", F.lit(False)))
+    return judged.join(verdicts, F.col("source").eqNullSafe(F.col("host")), "left").withColumn("kept", kept)
 
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:

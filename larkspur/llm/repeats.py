@@ -90,16 +90,21 @@ def longest_matches(texts: list[bytes]) -> np.ndarray:
     key = np.zeros(n, np.uint64)
     for k in range(7):
         key = (key << np.uint64(9)) | np.where(at + k < ends, data[np.minimum(at + k, n - 1)].astype(np.uint64) + np.uint64(1), np.uint64(0))
-    known = 7
+    known, rank, open_ = 7, np.zeros(n, np.int64), at  # open: suffixes that still share their rank
     while True:
-        order = np.argsort(key, kind="stable")
-        new = np.r_[False, key[order][1:] != key[order][:-1]]
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(new).astype(np.uint64) + np.uint64(1)
-        if known >= sizes.max() or new.sum() == n - 1:
+        order = np.argsort(key)
+        key, open_ = key[order], open_[order]
+        first = np.r_[True, key[1:] != key[:-1]]
+        group = np.r_[True, rank[open_][1:] != rank[open_][:-1]]
+        place = np.arange(len(open_))
+        rank[open_] += np.maximum.accumulate(np.where(first, place, 0)) - np.maximum.accumulate(np.where(group, place, 0))
+        open_ = open_[~(first & np.r_[first[1:], True])]
+        if known >= sizes.max() or not len(open_):
             break
-        key = (rank << np.uint64(32)) | np.where(at + known < ends, rank[np.minimum(at + known, n - 1)], np.uint64(0))
+        after = np.where(open_ + known < ends[open_], rank[np.minimum(open_ + known, n - 1)] + 1, 0)
+        key = (rank[open_].astype(np.uint64) << np.uint64(32)) | after.astype(np.uint64)
         known *= 2
+    order = np.argsort((rank << 32) | at)  # suffixes that are equal to their ends go by position
     # The transform's runs: neighbours in suffix order that follow the same byte. A text's first byte follows none.
     before = np.where(at == ends - np.repeat(sizes, sizes), -1 - at, np.r_[0, data[:-1]].astype(np.int64))[order]
     border = np.flatnonzero(before[1:] != before[:-1])
