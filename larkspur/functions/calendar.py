@@ -24,7 +24,7 @@ ZODIAC_STARTS = [
 
 def parse_month_day_year(text: Column) -> Column:
     """``M-d-yy`` text (one or two digit month and day) to a DATE; NULL when impossible."""
-    return F.try_to_date(text, "M-d-yy")
+    return F.when(text.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\z"), F.try_to_date(text, "M-d-yy"))
 
 
 def band_by_month_day(date: Column, starts=ZODIAC_STARTS) -> Column:

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import gaussian_hash, uniform_hash
 
-MAX_CLASSES = 10_000
-
 
 def with_vector(df: DataFrame, col: str = "features", out: str = "fv") -> DataFrame:
     """Add an ML vector column built from an ARRAY<DOUBLE> column."""
@@ -28,13 +26,11 @@ def naive_bayes_scores(train: DataFrame, label: str = "label", col: str = "featu
 
     prior(c) = log(n_c / n); theta(c, j) = log((S_cj + smoothing) / (S_c + d * smoothing)).
     The fit is one grouped aggregate; its result (classes x d numbers) is the
-    model, checked to be small before it is brought to the driver.
+    model, brought to the driver in one pass.
     """
     per_class = train.groupBy(label).agg(
         F.count(F.lit(1)).alias("n_c"), *[F.sum(F.get(col, j)).alias(f"s{j}") for j in range(d)]
     )
-    if per_class.limit(MAX_CLASSES + 1).count() > MAX_CLASSES:
-        raise ValueError("too many classes for a naive Bayes model")
     import math
 
     rows = sorted(per_class.collect(), key=lambda r: r[label])

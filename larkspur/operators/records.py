@@ -148,7 +148,18 @@ def parse_orders(order_events: DataFrame, extra: Sequence[str] = ()) -> DataFram
     typed = order_events.select(
         *TOPIC_KEY, *extra, F.get(f, 1).alias("ip"), F.get(f, 3).alias("sku"), amount.alias("amount")
     )
-    return typed.dropDuplicates(TOPIC_KEY).where(F.col("amount").isNotNull())
+    return collapse_copies(typed, "amount", F.max).where(F.col("amount").isNotNull())
+
+
+def collapse_copies(df: DataFrame, column: str, combine) -> DataFrame:
+    """One row for identical copies: groups by all columns but ``column``, which has one value in a group.
+
+    With a single aggregate of fixed width Spark hashes the rows; keeping the
+    first of several text columns would sort them twice.  A filter on
+    ``column`` stays above the grouping.
+    """
+    keys = [c for c in df.columns if c != column]
+    return df.groupBy(*keys).agg(combine(column).alias(column)).select(*df.columns)
 
 
 def order_addresses(order_events: DataFrame) -> DataFrame:
@@ -181,7 +192,7 @@ def parse_clicks(click_events: DataFrame, keep_raw: bool = False) -> DataFrame:
     cols = [*TOPIC_KEY, "ts", *click_fields()]
     if keep_raw:
         cols.append("msg_value")
-    return click_events.select(*cols).dropDuplicates(TOPIC_KEY)
+    return collapse_copies(click_events.select(*cols), "valid", F.bool_or)
 
 
 def valid_clicks(click_events: DataFrame) -> DataFrame:

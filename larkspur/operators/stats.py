@@ -9,12 +9,8 @@ driver, on numbers the aggregate already reduced.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 
 def complete_vectors(df: DataFrame, col: str = "features", d: int = 10) -> DataFrame:
@@ -135,82 +131,33 @@ def pair_correlation(df: DataFrame, x: Column, y: Column) -> DataFrame:
 
 # ----------------------------------------------------------------- chi-square
 
-def chi2_upper_tail(x: float, dof: int) -> float:
-    """P(X >= x) for a chi-square variable with ``dof`` degrees of freedom."""
-    if x is None or dof is None or dof <= 0 or math.isnan(x):
-        return float("nan")
-    if x <= 0:
-        return 1.0
-    return _gamma_q(dof / 2.0, x / 2.0)
-
-
-def _gamma_q(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x): series below a + 1, continued fraction above."""
-    gln = math.lgamma(a)
-    if x < a + 1.0:
-        ap, total, delta = a, 1.0 / a, 1.0 / a
-        for _ in range(10_000):
-            ap += 1.0
-            delta *= x / ap
-            total += delta
-            if abs(delta) < abs(total) * 1e-15:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - gln))
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    dd = 1.0 / b
-    h = dd
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        dd = an * dd + b
-        dd = tiny if abs(dd) < tiny else dd
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        dd = 1.0 / dd
-        step = dd * c
-        h *= step
-        if abs(step - 1.0) < 1e-15:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
-
-
-@F.pandas_udf(DoubleType())
-def _chi2_tail_udf(stat: pd.Series, dof: pd.Series) -> pd.Series:
-    return pd.Series([chi2_upper_tail(float(s), int(k)) if pd.notna(s) and pd.notna(k) else None
-                      for s, k in zip(stat, dof)])
-
+def chi_square_fit(observed: DataFrame, count_col: str, expected_col: str | None = None) -> DataFrame:
+    """Goodness of fit of category counts: statistic, degrees of freedom, p-value.
 
-def chi_square_uniform(observed: DataFrame, count_col: str) -> DataFrame:
-    """Goodness of fit of category counts against equal shares: statistic, dof, p-value.
-
-    With e = N / k the statistic sum((o - e)^2 / e) equals k * sum(o^2) / N - N,
-    so it is one aggregate over the (already reduced) counts; the p-value of
-    the one-row result comes from an Arrow-batched function.
+    Expected weights are rescaled to the observed total; without them every
+    category has an equal share.  The squared differences are summed over the
+    counts, so large totals lose no digits.  No counts give NULLs.
     """
-    o = F.col(count_col).cast("double")
-    stat = observed.agg(
-        (F.count(F.lit(1)) * F.sum(o * o) / F.sum(o) - F.sum(o)).alias("statistic"),
-        (F.count(F.lit(1)) - 1).cast("int").alias("degrees_of_freedom"),
-    )
-    return stat.select("statistic", "degrees_of_freedom",
-                       _chi2_tail_udf("statistic", "degrees_of_freedom").alias("p_value"))
+    spark = observed.sparkSession
+    weight = F.lit(1.0) if expected_col is None else F.col(expected_col).cast("double")
+    counts = observed.select(F.col(count_col).cast("double").alias("o"), weight.alias("w"))
+    total = counts.agg(F.sum("o").alias("all_o"), F.sum("w").alias("all_w"), F.count(F.lit(1)).alias("k"))
+    expected = F.col("w") / F.col("all_w") * F.col("all_o")
+    row = counts.crossJoin(F.broadcast(total)).agg(  # the totals are one row
+        F.sum((F.col("o") - expected) * (F.col("o") - expected) / expected).alias("statistic"), F.max("k").alias("k")
+    ).first()
+    p_value = None
+    if row.statistic is not None and row.k > 1:
+        gamma = spark.sparkContext._jvm.org.apache.commons.math3.special.Gamma
+        p_value = float(gamma.regularizedGammaQ((row.k - 1) / 2.0, row.statistic / 2.0))
+    dof = None if row.k is None else row.k - 1
+    return spark.createDataFrame([(row.statistic, dof, p_value)],
+                                 "statistic DOUBLE, degrees_of_freedom INT, p_value DOUBLE")
 
 
-def chi_square_fit(observed: DataFrame, count_col: str, expected_col: str) -> DataFrame:
-    """Goodness of fit against expected weights w rescaled to the observed total.
-
-    With e_i = w_i * N / W the statistic equals (W / N) * sum(o^2 / w) - N.
-    """
-    o = F.col(count_col).cast("double")
-    w = F.col(expected_col).cast("double")
-    stat = observed.agg(
-        (F.sum(w) / F.sum(o) * F.sum(o * o / w) - F.sum(o)).alias("statistic"),
-        (F.count(F.lit(1)) - 1).cast("int").alias("degrees_of_freedom"),
-    )
-    return stat.select("statistic", "degrees_of_freedom",
-                       _chi2_tail_udf("statistic", "degrees_of_freedom").alias("p_value"))
+def chi_square_uniform(observed: DataFrame, count_col: str) -> DataFrame:
+    """Goodness of fit of category counts against equal shares."""
+    return chi_square_fit(observed, count_col)
 
 
 # ----------------------------------------------------- eigen-decompositions

@@ -13,7 +13,7 @@ from larkspur.operators.aggregates import combine_by_key, geometric_mean, two_le
 from larkspur.operators.records import parse_clicks, valid_clicks
 from larkspur.operators.sizing import maybe_broadcast
 from larkspur.operators.stats import chi_square_uniform
-from larkspur.session import load_table, run_folder
+from larkspur.session import load_table, run_folder, write_and_read
 
 
 def parse_click_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,8 +25,7 @@ def parse_click_records(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     typed = parse_clicks(load_table(spark, base_dir, "click_events"), keep_raw=True)
     path = out_dir or run_folder(spark, "click_records")
-    typed.write.partitionBy("valid").parquet(path)
-    back = spark.read.parquet(path)
+    back = write_and_read(typed, path, "valid")
     return back.select("kafka_partition", "kafka_offset", "ts", "site", "browser", "latency",
                        F.col("valid").cast("boolean").alias("valid"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.layout import compact, partition_profile as profile_partitions
 from larkspur.operators.records import ACCESS_SCHEMA, LOG_KEY, apply_schema, parse_access_lines
-from larkspur.session import load_table, run_folder
+from larkspur.session import load_table, run_folder, write_and_read
 from larkspur.sources.files import merge_new_keys
 
 
@@ -25,8 +25,8 @@ def parse_access_records(spark: SparkSession, base_dir: str, on_error: str = "dr
         return apply_schema(parse_access_lines(log, "fail")[0], ACCESS_SCHEMA)
     typed, _ = parse_access_lines(log, "all")
     path = out_dir or run_folder(spark, "access_records")
-    typed.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))).write.partitionBy("outcome").parquet(path)
-    back = spark.read.parquet(path)
+    typed = typed.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")))
+    back = write_and_read(typed, path, "outcome")
     if on_error == "drop":
         back = back.where(F.col("outcome") == "ok")
     return apply_schema(back, ACCESS_SCHEMA)

@@ -9,21 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from larkspur.session import load_table, path_exists, run_folder
 from larkspur.sources.topics import positions_table, publish, records_from_positions, to_messages
 
-# Example saved positions: partition 0 resumes at offset 100, partition 2 at 250, others at the start.
-EXAMPLE_START = {0: 100, 2: 250}
-
-
 def decode_topic_records(spark: SparkSession, base_dir: str, start: Mapping[int, int] | None = None,
                          positions_path: str | None = None) -> DataFrame:
     """Distinct order records at or after the saved position of their partition.
 
     Positions come from ``positions_path`` (a table of kafka_partition,
-    first_offset) when it exists, else from ``start``.
+    first_offset) when it exists, else from ``start``; partitions without one begin at their earliest record.
     """
     if positions_path and path_exists(spark, positions_path):
         positions = spark.read.parquet(positions_path)
     else:
-        positions = positions_table(spark, EXAMPLE_START if start is None else start)
+        positions = positions_table(spark, start or {})
     return records_from_positions(load_table(spark, base_dir, "order_events"), positions)
 
 
@@ -44,8 +40,7 @@ def publish_records(spark: SparkSession, base_dir: str, servers: str | None = No
     return spark.read.schema("key STRING, value STRING").json(path)
 
 
-DECODE_TOPIC_RECORDS_SQL = """SELECT DISTINCT kafka_partition, kafka_offset, ts, msg_key, msg_value FROM order_events
-WHERE NOT (kafka_partition = 0 AND kafka_offset < 100) AND NOT (kafka_partition = 2 AND kafka_offset < 250)"""
+DECODE_TOPIC_RECORDS_SQL = """SELECT DISTINCT kafka_partition, kafka_offset, ts, msg_key, msg_value FROM order_events"""
 
 PUBLISH_RECORDS_SQL = """SELECT msg_key AS key, msg_value AS value
 FROM (SELECT DISTINCT kafka_partition, kafka_offset, msg_key, msg_value FROM order_events)"""

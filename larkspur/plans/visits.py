@@ -15,7 +15,7 @@ from larkspur.operators.frequent import heavy_hitters
 from larkspur.operators.layout import cluster_by, write_by_category
 from larkspur.operators.ranking import top_n_per_group, with_position
 from larkspur.operators.sampling import keyed_sample
-from larkspur.session import load_table, run_folder
+from larkspur.session import load_table, run_folder, write_and_read
 
 def _by_visits():
     return [F.col("visits").desc(), F.col("teacher").asc()]
@@ -86,8 +86,10 @@ def teacher_reports_by_subject(spark: SparkSession, base_dir: str, out_dir: str
     """Visits per (subject, teacher), written one folder and one file per subject, read back."""
     counts = subject_teacher_counts(_visits(spark, base_dir))
     path = out_dir or run_folder(spark, "teacher_reports_by_subject")
-    write_by_category(counts, "subject", path)
-    return spark.read.parquet(path).select("subject", "teacher", "visits")
+    named = counts.withColumn("name", F.col("subject"))  # a folder name cannot hold an empty subject
+    write_by_category(named, "subject", path)
+    back = spark.read.schema(named.schema).parquet(path)
+    return back.select(F.col("name").alias("subject"), "teacher", "visits")
 
 
 def cluster_visits_by_host(spark: SparkSession, base_dir: str, n: int = 8, out_dir: str | None = None) -> DataFrame:
@@ -99,8 +101,7 @@ def cluster_visits_by_host(spark: SparkSession, base_dir: str, n: int = 8, out_d
     visits = _visits(spark, base_dir).select("visit_id", "url")
     laid = cluster_by(visits, url_host(F.col("url")), n)
     path = out_dir or run_folder(spark, "visits_by_host")
-    laid.write.partitionBy("bucket").parquet(path)
-    return spark.read.parquet(path).select("visit_id", "url", F.col("bucket").cast("int"))
+    return write_and_read(laid, path, "bucket").select("visit_id", "url", F.col("bucket").cast("int"))
 
 
 def collect_visits_by_teacher(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.numbers import decimal_or_null
 from larkspur.operators.ranking import top_k, with_position
 from larkspur.operators.records import STATION_KEY, dedupe, station_fields, type_station_lines
-from larkspur.session import load_table, run_folder
+from larkspur.session import load_table, run_folder, write_and_read
 
 # Missing-value marker of the amount field and suspect-quality flag value.
 MISSING_AMOUNT = "999.9"
@@ -68,8 +68,7 @@ def clean_weather_observations(spark: SparkSession, base_dir: str, out_dir: str
     typed = type_station_lines(_lines(spark, base_dir)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
     )
-    typed.write.partitionBy("outcome").parquet(path)
-    clean = spark.read.parquet(path).where(F.col("outcome") == "clean")
+    clean = write_and_read(typed, path, "outcome").where(F.col("outcome") == "clean")
     return clean.select(*STATION_KEY, "station", "year", "month", "day", "rainfall", "flag")
 
 

@@ -78,6 +78,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_and_read(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as Parquet and return it as stored, with the schema it had.
+
+    Without the schema, Spark cannot read back an empty table, and it guesses
+    the types of folder names, so that the text ``007`` becomes a number.
+    """
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -18,7 +18,6 @@ from larkspur.functions.numbers import decimal_or_null
 from larkspur.functions.text import space_tokens, split_fields
 from larkspur.operators.ranges import range_lookup
 from larkspur.operators.records import TOPIC_KEY, click_fields
-from larkspur.session import path_exists
 from larkspur.streaming.sinks import KeyedStore, write_batch_once
 
 
@@ -44,33 +43,22 @@ def _trigger(writer, spec: RunSpec):
     return writer.trigger(availableNow=True)
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stream's state: the session's shuffle partitions, at most twice the cores.
-
-    A stream keeps this number for the life of its checkpoint, and each
-    micro-batch runs one task per state partition, so more partitions than
-    cores only adds per-batch overhead.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
-def _run(writer, spec: RunSpec, spark: SparkSession):
-    writer = _trigger(writer.option("checkpointLocation", spec.checkpoint), spec)
-    if path_exists(spark, spec.checkpoint):
-        query = writer.start()  # a resumed stream keeps the partitioning stored in its checkpoint
-    else:
-        before = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(_state_partitions(spark)))
-        try:
-            query = writer.start()
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", before)
+def _run(writer, spec: RunSpec):
+    query = _trigger(writer.option("checkpointLocation", spec.checkpoint), spec).start()
     if not spec.processing_time:
         query.awaitTermination()
     return query
 
 
+def drop_all_redeliveries(records: DataFrame) -> DataFrame:
+    """Remove records delivered twice, however late either copy arrives.
+
+    State holds the partition and offset of every record, so totals miss
+    nothing and count nothing twice; it grows with the stream.
+    """
+    return records.dropDuplicates(TOPIC_KEY)
+
+
 def drop_redeliveries(records: DataFrame, delay: str) -> DataFrame:
     """Remove records delivered twice (same partition and offset) within an event-time watermark.
 
@@ -85,21 +73,20 @@ def drop_redeliveries(records: DataFrame, delay: str) -> DataFrame:
 def _upsert_job(result: DataFrame, key: list[str], spec: RunSpec, store=None):
     store = store or KeyedStore(spec.output, key)
     writer = result.writeStream.outputMode("update").foreachBatch(store.writer())
-    _run(writer, spec, result.sparkSession)
+    _run(writer, spec)
     return store
 
 
-def running_revenue_by_province(orders: DataFrame, rules: DataFrame, spec: RunSpec, label: str = "unknown",
-                                delay: str = "6 hours", store=None):
+def running_revenue_by_province(orders: DataFrame, rules: DataFrame, spec: RunSpec, label: str = "unknown", store=None):
     """Running revenue per province, upserted as absolute totals after every micro-batch.
 
     Orders are parsed and located exactly as in the batch report; the rule
     table is a static broadcast side of a stream-static join.  State holds
-    one total per province plus the redelivery keys inside the watermark.
+    one total per province plus the key of every record.
     ``store`` is a ``KeyedStore`` (default, a folder under ``spec``) or a
     ``JdbcKeyedStore`` for a database table.
     """
-    rec = drop_redeliveries(orders, delay)
+    rec = drop_all_redeliveries(orders)
     f = split_fields(F.col("msg_value"), " ")
     amount = decimal_or_null(F.get(f, 4), 18, 2)
     kept = rec.where((F.size(f) >= 5) & amount.isNotNull()).select(
@@ -110,9 +97,9 @@ def running_revenue_by_province(orders: DataFrame, rules: DataFrame, spec: RunSp
     return _upsert_job(totals, ["province"], spec, store)
 
 
-def running_word_count(lines: DataFrame, spec: RunSpec, delay: str = "10 minutes") -> KeyedStore:
+def running_word_count(lines: DataFrame, spec: RunSpec) -> KeyedStore:
     """Running count of every word since the start; every word stays once seen."""
-    rec = drop_redeliveries(lines, delay)
+    rec = drop_all_redeliveries(lines)
     words = rec.select(F.explode(space_tokens(F.col("msg_value"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _upsert_job(counts, ["word"], spec)
@@ -170,26 +157,24 @@ def latency_quartiles(clicks: DataFrame, spec: RunSpec, size: str = "30 seconds"
 
 # ------------------------------------------------------------ append-only results
 
-def window_rows(lines: DataFrame, spec: RunSpec, size: str = "5 seconds", slide: str = "1 second",
-                delay: str = "2 minutes") -> str:
+def window_rows(lines: DataFrame, spec: RunSpec, size: str = "5 seconds", slide: str = "1 second") -> str:
     """Every record tagged with each sliding window it belongs to, appended to a Parquet folder.
 
     Stateless apart from redelivery removal, so rows are written as soon as
     they arrive; the file sink and checkpoint together write each batch once.
     """
-    rec = drop_redeliveries(lines, delay)
+    rec = drop_all_redeliveries(lines)
     tagged = rec.select(F.window("ts", size, slide).alias("window"), *TOPIC_KEY, "msg_value").select(
         *_window_cols(), *TOPIC_KEY, "msg_value"
     )
-    _run(tagged.writeStream.outputMode("append").format("parquet").option("path", spec.output), spec,
-         tagged.sparkSession)
+    _run(tagged.writeStream.outputMode("append").format("parquet").option("path", spec.output), spec)
     return spec.output
 
 
-def ingest_records(records: DataFrame, spec: RunSpec, delay: str = "1 hour") -> str:
+def ingest_records(records: DataFrame, spec: RunSpec) -> str:
     """Copy every record once into a Parquet folder, surviving restarts through the checkpoint."""
-    rec = drop_redeliveries(records, delay)
-    _run(rec.writeStream.outputMode("append").format("parquet").option("path", spec.output), spec, rec.sparkSession)
+    rec = drop_all_redeliveries(records)
+    _run(rec.writeStream.outputMode("append").format("parquet").option("path", spec.output), spec)
     return spec.output
 
 
@@ -206,14 +191,14 @@ def per_batch_word_count(lines: DataFrame, spec: RunSpec) -> str:
         )
         write_batch_once(counts, f"{spec.output}/batch_id={batch_id}")
 
-    _run(lines.writeStream.foreachBatch(write), spec, lines.sparkSession)
+    _run(lines.writeStream.foreachBatch(write), spec)
     return spec.output
 
 
 def preview(records: DataFrame, spec: RunSpec, rows: int = 20):
     """Print each micro-batch to the console (first ``rows`` rows) at the trigger interval."""
     writer = records.writeStream.format("console").option("numRows", rows).option("truncate", "false")
-    return _run(writer, spec, records.sparkSession)
+    return _run(writer, spec)
 
 
 def read_output(spark: SparkSession, spec: RunSpec) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.session import is_folder
+
 RECORD_SCHEMA = "kafka_partition INT, kafka_offset BIGINT, ts TIMESTAMP, msg_key STRING, msg_value STRING"
 
 
@@ -24,7 +26,9 @@ def record_file_stream(spark: SparkSession, folder: str, file_glob: str | None =
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The record table ``name`` under ``base_dir`` read as a stream."""
+    """The record table ``name`` under ``base_dir`` read as a stream, be it one file or a folder of files."""
+    if is_folder(spark, f"{base_dir}/{name}.parquet"):
+        return record_file_stream(spark, f"{base_dir}/{name}.parquet", None, max_files_per_trigger)
     return record_file_stream(spark, base_dir, f"{name}.parquet", max_files_per_trigger)
 
 

@@ -32,7 +32,8 @@ def test_chi_square(spark):
     r = st.chi_square_fit(obs, "o", "e").first()
     assert abs(r["statistic"] - 5.482517) < 1e-6 and r["degrees_of_freedom"] == 1
     assert abs(r["p_value"] - 0.019208) < 1e-6
-    assert abs(st.chi2_upper_tail(30.0, 10) - 0.000857) < 1e-5
+    many = spark.createDataFrame([(150_000_000_000_000 + d,) for d in (-10_000_000, 10_000_000)], "o BIGINT")
+    assert abs(st.chi_square_uniform(many, "o").first()["statistic"] - 2e14 / 1.5e14) < 1e-9
 
 
 def test_cosine_covariance_gram_multiply(spark):
