@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larkspur.llm.arrays import row_blocks
 from larkspur.llm.bpe import default_vocabulary, encode_documents
 from larkspur.session import load_table, run_folder
 
@@ -114,7 +115,7 @@ def pack_documents(encoded: DataFrame, path: str, end_id: int, window: int = WIN
     robin = RoundRobin(np.array([lengths[q] for q in numbers], np.int64), None if shares is None else np.array([shares.get(q, 0.0) for q in numbers]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in row_blocks(whole, "ids")):
             columns: list[list] = [[] for _ in range(7)]
             for doc, queue, first, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "queue", "first", "ids"))):
                 count = len(ids) // 4
