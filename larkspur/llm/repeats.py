@@ -28,7 +28,9 @@ ANCHOR = 32
 #: Text bytes whose segments make up one task.
 PART_BYTES = 24 << 20
 #: Segments of one anchor that an index takes; the strings of more frequent anchors are counted by hash.
-INDEXED = 20_000
+INDEXED = 6_000
+#: Bytes of segments in one index; building it takes about a hundred times as much memory.
+INDEX_BYTES = 2 << 20
 
 SEGMENT = np.dtype([("anchor", "u8"), ("content", "u8"), ("left", "u8"), ("right", "u8"), ("row", "i4"), ("start", "i4"), ("size", "i4")])
 NO_ID = -(2**63)
@@ -172,8 +174,9 @@ def sort_segments(texts: DataFrame, parts: int, length: int) -> DataFrame:
     return sent.groupBy("part").applyInArrow(settle, "key long, start long, end long, id long, anchor long, kind long")
 
 
-def compare_segments(texts: DataFrame, near: DataFrame, parts: int, length: int) -> DataFrame:
+def compare_segments(texts: DataFrame, near: DataFrame, length: int) -> DataFrame:
     """(key, start, end): repeated strings in segments of kind 1 and 2."""
+    parts = max(8, (near.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // INDEX_BYTES)
     wanted = near.groupBy("key", "id").agg(F.collect_list(F.struct("anchor", "start", "end", "kind")).alias("wanted"))
     piece = F.explode("wanted").alias("w")
     cut = texts.withColumn("bytes", F.encode("text", "UTF-8")).join(wanted, ["key", "id"]).select("key", "bytes", piece)
@@ -220,7 +223,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     parts = max(8, -(-(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
     sort_segments(texts, parts, length).write.parquet(f"{folder}/segments")
     found = spark.read.parquet(f"{folder}/segments")
-    spans = found.where("kind = 0").select("key", "start", "end").unionByName(compare_segments(texts, found.where("kind > 0"), parts, length)).distinct()
+    spans = found.where("kind = 0").select("key", "start", "end").unionByName(compare_segments(texts, found.where("kind > 0"), length)).distinct()
     spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")).write.parquet(f"{folder}/spans")
     marked = documents.withColumn("_key", F.xxhash64(text, F.octet_length(text))).join(spark.read.parquet(f"{folder}/spans").withColumnRenamed("key", "_key"), "_key", "left")
     merged = F.aggregate(
