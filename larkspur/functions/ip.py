@@ -15,11 +15,6 @@ def _octets(ip: Column) -> list[Column]:
     return [F.least(F.get(parts, i).try_cast("bigint"), F.lit(256)) for i in range(4)]
 
 
-def is_dotted_quad(ip: Column) -> Column:
-    """True when the text is four dot-separated digit runs, each worth 0-255."""
-    return ip.rlike(DOTTED_QUAD) & (F.greatest(*_octets(ip)) <= 255)
-
-
 def ip_number(ip: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a valid dotted address, else NULL.
 

@@ -25,8 +25,7 @@ def _summaries(col: str, counters: int):
             merged = pd.concat([current, counts]).groupby(level=0).sum()
             if len(merged) > counters:
                 top = merged.nlargest(counters + 1)
-                merged = top.iloc[:counters] - top.iloc[-1]
-                merged = merged[merged > 0]
+                merged = top.iloc[:counters] - top.iloc[-1]  # values at zero stay: with a flat tail there may be no others
             current = merged.astype("int64")
         yield pd.DataFrame({col: current.index.astype(object), "n": current.to_numpy(dtype="int64")})
 
@@ -39,10 +38,12 @@ def heavy_hitters(df: DataFrame, col: str, k: int, order: list[Column] | None =
 
     Values occurring more than 2 N / (counters + 1) times are never missed;
     the default of 2000 counters covers every value above 0.1% of the rows.
+    With no value that frequent, ``k`` of the others are returned.
     ``order`` breaks ties (default: count descending, then value ascending).
     """
     if k < 1 or counters < 1:
         raise ValueError("k and counters must be at least 1")
+    counters = max(counters, k)
     values = df.select(col).where(F.col(col).isNotNull())
     schema = f"`{col}` {dict(values.dtypes)[col]}, n BIGINT"
     summaries = values.mapInPandas(_summaries(col, counters), schema)

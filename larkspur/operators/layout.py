@@ -24,15 +24,16 @@ def bucket_and_sort(df: DataFrame, key: str, n: int, bucket: str = "bucket", seq
     return laid.withColumn(seq, local + F.lit(1))
 
 
-def cluster_by(df: DataFrame, key: Column, n: int, bucket: str = "bucket") -> DataFrame:
-    """Put all rows with the same ``key`` value in one of ``n`` buckets (partition = bucket).
-
-    bucket = pmod(hash(key), n); NULL keys hash to one fixed bucket.
-    """
+def with_bucket(df: DataFrame, key: Column, n: int, bucket: str = "bucket") -> DataFrame:
+    """Number one of ``n`` buckets for each row, the same for equal keys; NULL keys share one."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    b = F.pmod(F.hash(key), F.lit(n)).cast("int")
-    return df.withColumn(bucket, b).repartitionById(n, F.col(bucket))
+    return df.withColumn(bucket, F.pmod(F.hash(key), F.lit(n)).cast("int"))
+
+
+def cluster_by(df: DataFrame, key: Column, n: int, bucket: str = "bucket") -> DataFrame:
+    """Put all rows with the same ``key`` value in one of ``n`` buckets (partition = bucket)."""
+    return with_bucket(df, key, n, bucket).repartitionById(n, F.col(bucket))
 
 
 def write_by_category(df: DataFrame, category: str, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:

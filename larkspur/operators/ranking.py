@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.sizing import maybe_broadcast
 from larkspur.session import cut_lineage
 
 _PID = "__pid"
@@ -37,7 +36,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     ).fillna(0, subset=["__off"])
     local_index = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
     return (
-        tagged.join(maybe_broadcast(offsets, 1_000_000), _PID)
+        tagged.join(F.broadcast(offsets), _PID)
         .withColumn(name, F.col("__off") + local_index + F.lit(start))
         .drop(_PID, _MID, "__off")
     )
@@ -63,3 +62,13 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "position"
     head = df.orderBy(*order).limit(k)
     # at most k rows reach this window
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def rows_of_first_keys(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
+    """All rows whose place in ``order`` is among the first ``k`` distinct places, copies included.
+
+    Each task keeps the rows of its own first ``k`` places before the shuffle, so copies can be
+    removed from a few rows instead of the whole table.
+    """
+    place = "__place"
+    return df.withColumn(place, F.dense_rank().over(Window.orderBy(*order))).where(F.col(place) <= k).drop(place)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from larkspur.functions.ip import ip_number
 from larkspur.functions.numbers import decimal_or_null, digits_or_null
 from larkspur.functions.text import field, has_fields, split_fields
 
@@ -44,11 +43,6 @@ def access_addresses(access_log: DataFrame) -> DataFrame:
     return addresses.distinct()
 
 
-def access_numbers(access_log: DataFrame) -> DataFrame:
-    """access_addresses plus ``ip_num`` (NULL for invalid addresses)."""
-    return access_addresses(access_log).withColumn("ip_num", ip_number(F.col("ip")))
-
-
 ACCESS_COLUMNS = ["ts", "ip", "request", "status", "bytes", "referrer", "agent"]
 
 # The typed access record: line identity, then the seven fields of a log line.
@@ -143,12 +137,17 @@ def parse_orders(order_events: DataFrame, extra: Sequence[str] = ()) -> DataFram
     filter above the deduplication cannot be pushed back to the scan, where
     Spark would recompute the split for the filter.
     """
+    typed = type_orders(order_events, extra)
+    return collapse_copies(typed, "amount", F.max).where(F.col("amount").isNotNull())
+
+
+def type_orders(order_events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The columns of ``parse_orders`` for every delivered record; ``amount`` is NULL where it is malformed."""
     f = split_fields(F.col("msg_value"), " ")
     amount = F.when(F.size(f) >= 5, decimal_or_null(F.get(f, 4), 18, 2))
-    typed = order_events.select(
+    return order_events.select(
         *TOPIC_KEY, *extra, F.get(f, 1).alias("ip"), F.get(f, 3).alias("sku"), amount.alias("amount")
     )
-    return collapse_copies(typed, "amount", F.max).where(F.col("amount").isNotNull())
 
 
 def collapse_copies(df: DataFrame, column: str, combine) -> DataFrame:
@@ -238,14 +237,6 @@ def type_station_lines(weather_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_weather(weather_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, rejected) observations from station lines; see ``type_station_lines``."""
-    typed = type_station_lines(weather_lines)
-    clean = typed.where(F.col("reason").isNull()).drop("line", "reason")
-    rejected = typed.where(F.col("reason").isNotNull()).select(*STATION_KEY, "line", "reason")
-    return clean, rejected
-
-
 # ---------------------------------------------------------------- generic
 
 def parse_delimited(lines: DataFrame, column: str, sep: str, fields: Sequence[tuple[str, str, int]],

@@ -22,16 +22,6 @@ def _x(col: str, i: int) -> Column:
     return F.get(F.col(col), i)
 
 
-def _long_rows(one_row: DataFrame, entries: list[tuple[tuple, str]], schema: list[tuple[str, str]]) -> DataFrame:
-    """Unpack named cells of a one-row aggregate into long rows (keys..., value)."""
-    structs = [
-        F.struct(*[F.lit(k).cast(t).alias(n) for k, (n, t) in zip(key, schema[:-1])],
-                 F.col(cell).cast(schema[-1][1]).alias(schema[-1][0]))
-        for key, cell in entries
-    ]
-    return one_row.select(F.explode(F.array(*structs)).alias("e")).select("e.*")
-
-
 def column_stats(df: DataFrame, col: str = "features", d: int = 10) -> DataFrame:
     """(i, n, max, min, mean, variance, l1, l2) per feature over complete vectors."""
     rows = complete_vectors(df, col, d)
@@ -101,8 +91,21 @@ def pearson_matrix(df: DataFrame, col: str = "features", d: int = 10) -> DataFra
 
 
 def covariance_matrix(df: DataFrame, col: str = "features", d: int = 10) -> DataFrame:
-    """(i, j, cov): sample covariance with divisor n - 1 (numerically stable aggregate)."""
-    return _pairwise(df, col, d, F.covar_samp, "cov")
+    """(i, j, cov): sample covariance with divisor n - 1; NULL with fewer than two vectors.
+
+    The correlation of each pair times both standard deviations: Spark ML adds up the products of
+    all pairs as one matrix, where an aggregate per pair would grow the plan with the square of d.
+    """
+    count, *variances = complete_vectors(df, col, d).agg(F.count(F.lit(1)), *[F.var_samp(_x(col, i)) for i in range(d)]).first()
+    if count < 2:
+        rows = [(i, j, None) for i in range(d) for j in range(d)]
+        return df.sparkSession.createDataFrame(rows, "i INT, j INT, cov DOUBLE")
+    variance = F.array(*[F.lit(v) for v in variances])
+    own, other = F.get(variance, F.col("i")), F.get(variance, F.col("j"))
+    cov = (F.when(F.col("i") == F.col("j"), own)
+           .when((own == 0) | (other == 0), 0.0)  # a constant feature has no correlation
+           .otherwise(F.col("corr") * (F.sqrt(own) * F.sqrt(other))))
+    return correlation_matrix(df, col, d).select("i", "j", cov.alias("cov"))
 
 
 def gram_matrix(df: DataFrame, col: str = "features", d: int = 10) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.aggregates import combine_by_key, geometric_mean, two_level_aggregate
-from larkspur.operators.records import parse_clicks, valid_clicks
+from larkspur.operators.records import click_fields, parse_clicks, valid_clicks
 from larkspur.operators.sizing import maybe_broadcast
 from larkspur.operators.stats import chi_square_uniform
-from larkspur.session import load_table, run_folder, write_and_read
+from larkspur.session import cut_lineage, load_table, run_folder, write_and_read
 
 
 def parse_click_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,8 +65,12 @@ def site_browser_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The result is the product of the two distinct lists by definition; the
     distinct browsers are the broadcast side when their count is small.
+    Copies of a record cannot change the lists, and the click topic is read
+    once: both lists come from the stored distinct pairs.
     """
-    clicks = valid_clicks(load_table(spark, base_dir, "click_events")).select("site", "browser")
+    site, browser, _, valid = click_fields()
+    pairs = load_table(spark, base_dir, "click_events").select(site, browser, valid).distinct()
+    clicks = cut_lineage(pairs.where("valid").select("site", "browser"))
     sites = clicks.select("site").distinct()
     browsers = clicks.select("browser").distinct()
     return sites.crossJoin(maybe_broadcast(browsers, 100_000))

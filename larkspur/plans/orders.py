@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.aggregates import global_totals, sum_by_key
-from larkspur.operators.ranking import top_k, with_position
-from larkspur.operators.records import parse_orders
+from larkspur.operators.ranking import rows_of_first_keys, top_k, with_position
+from larkspur.operators.records import parse_orders, type_orders
 from larkspur.session import load_table
 
 
@@ -38,11 +38,10 @@ def orders_by_amount(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def largest_orders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` largest orders, positions 1..k."""
-    orders = parse_orders(load_table(spark, base_dir, "order_events")).select(
-        "kafka_partition", "kafka_offset", "amount"
-    )
-    out = top_k(orders, k, _order())
+    """The ``k`` largest orders, positions 1..k.  Copies are removed from the largest only."""
+    records = type_orders(load_table(spark, base_dir, "order_events")).select("kafka_partition", "kafka_offset", "amount")
+    largest = rows_of_first_keys(records.where(F.col("amount").isNotNull()), k, _order())
+    out = top_k(largest.distinct(), k, _order())
     return out.select(F.col("position").cast("int"), "kafka_partition", "kafka_offset", "amount")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.urls import url_host, url_subject, url_teacher
 from larkspur.operators.aggregates import collect_by_key
 from larkspur.operators.frequent import heavy_hitters
-from larkspur.operators.layout import cluster_by, write_by_category
+from larkspur.operators.layout import with_bucket, write_by_category
 from larkspur.operators.ranking import top_n_per_group, with_position
 from larkspur.operators.sampling import keyed_sample
 from larkspur.session import load_table, run_folder, write_and_read
@@ -95,11 +95,12 @@ def teacher_reports_by_subject(spark: SparkSession, base_dir: str, out_dir: str
 def cluster_visits_by_host(spark: SparkSession, base_dir: str, n: int = 8, out_dir: str | None = None) -> DataFrame:
     """Visit rows laid out so every host's visits share one of ``n`` buckets.
 
-    Each bucket is one partition of the frame and is stored as its own
-    folder (``bucket=<b>``) under ``out_dir``; the stored layout is returned.
+    Each bucket is stored as its own folder (``bucket=<b>``) under
+    ``out_dir``; the stored layout is returned.  Several tasks write the
+    folder of a bucket that is large, such as that of a very busy host.
     """
     visits = _visits(spark, base_dir).select("visit_id", "url")
-    laid = cluster_by(visits, url_host(F.col("url")), n)
+    laid = with_bucket(visits, url_host(F.col("url")), n).hint("rebalance", "bucket")
     path = out_dir or run_folder(spark, "visits_by_host")
     return write_and_read(laid, path, "bucket").select("visit_id", "url", F.col("bucket").cast("int"))
 

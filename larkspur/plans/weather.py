@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import decimal_or_null
-from larkspur.operators.ranking import top_k, with_position
+from larkspur.operators.ranking import rows_of_first_keys, top_k, with_position
 from larkspur.operators.records import STATION_KEY, dedupe, station_fields, type_station_lines
 from larkspur.session import load_table, run_folder, write_and_read
 
@@ -74,8 +74,9 @@ def clean_weather_observations(spark: SparkSession, base_dir: str, out_dir: str
 
 def first_weather_lines(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     """The first ``n`` lines in (station_file, line_no) order."""
-    lines = dedupe(_lines(spark, base_dir), STATION_KEY, ["line"])
-    return top_k(lines, n, [F.col("station_file").asc(), F.col("line_no").asc()]).select(*STATION_KEY, "line")
+    order = [F.col("station_file").asc(), F.col("line_no").asc()]
+    lines = dedupe(rows_of_first_keys(_lines(spark, base_dir), n, order), STATION_KEY, ["line"])
+    return top_k(lines, n, order).select(*STATION_KEY, "line")
 
 
 # ------------------------------------------------------------------ reference SQL

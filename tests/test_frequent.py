@@ -28,3 +28,9 @@ def test_heavy_hitters_top_matches_exact_when_counters_suffice(spark):
     got = [(r["t"], r["count"]) for r in heavy_hitters(df, "t", 5).collect()]
     want = sorted(Counter(values).items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     assert got == want
+
+
+def test_a_flat_tail_still_gives_k_values(spark):
+    df = spark.range(0, 60_000, numPartitions=4).selectExpr("concat('t', id % 20000) AS t")
+    out = heavy_hitters(df, "t", 10, counters=100).collect()
+    assert [r["count"] for r in out] == [3] * 10 and len({r["t"] for r in out}) == 10
