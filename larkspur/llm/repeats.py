@@ -29,8 +29,8 @@ ANCHOR = 32
 PART_BYTES = 24 << 20
 #: Segments of one anchor that an index takes; the strings of more frequent anchors are counted by hash.
 INDEXED = 6_000
-#: Bytes of segments in one index; building it takes about a hundred times as much memory.
-INDEX_BYTES = 2 << 20
+#: Bytes of segments in one index; building it takes about sixty times as much memory.
+INDEX_BYTES = 1 << 20
 
 SEGMENT = np.dtype([("anchor", "u8"), ("content", "u8"), ("left", "u8"), ("right", "u8"), ("row", "i4"), ("start", "i4"), ("size", "i4")])
 NO_ID = -(2**63)
@@ -85,20 +85,20 @@ def longest_matches(texts: list[bytes]) -> np.ndarray:
     that also starts anywhere else."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
-    ends = np.repeat(np.cumsum(sizes), sizes)
+    ends = np.repeat(np.cumsum(sizes).astype(np.int32), sizes)
     n = len(data)
-    at = np.arange(n)
+    at = np.arange(n, dtype=np.int32)
     # Suffix order by doubling: ranks of the first 7 bytes, then of twice as many. A text's end ranks lowest.
     key = np.zeros(n, np.uint64)
     for k in range(7):
         key = (key << np.uint64(9)) | np.where(at + k < ends, data[np.minimum(at + k, n - 1)].astype(np.uint64) + np.uint64(1), np.uint64(0))
-    known, rank, open_ = 7, np.zeros(n, np.int64), at  # open: suffixes that still share their rank
+    known, rank, open_ = 7, np.zeros(n, np.int32), at  # open: suffixes that still share their rank
     while True:
         order = np.argsort(key)
         key, open_ = key[order], open_[order]
         first = np.r_[True, key[1:] != key[:-1]]
         group = np.r_[True, rank[open_][1:] != rank[open_][:-1]]
-        place = np.arange(len(open_))
+        place = np.arange(len(open_), dtype=np.int32)
         rank[open_] += np.maximum.accumulate(np.where(first, place, 0)) - np.maximum.accumulate(np.where(group, place, 0))
         open_ = open_[~(first & np.r_[first[1:], True])]
         if known >= sizes.max() or not len(open_):
@@ -106,11 +106,12 @@ def longest_matches(texts: list[bytes]) -> np.ndarray:
         after = np.where(open_ + known < ends[open_], rank[np.minimum(open_ + known, n - 1)] + 1, 0)
         key = (rank[open_].astype(np.uint64) << np.uint64(32)) | after.astype(np.uint64)
         known *= 2
-    order = np.argsort((rank << 32) | at)  # suffixes that are equal to their ends go by position
+    order = np.argsort((rank.astype(np.int64) << 32) | at)  # suffixes that are equal to their ends go by position
     # The transform's runs: neighbours in suffix order that follow the same byte. A text's first byte follows none.
     before = np.where(at == ends - np.repeat(sizes, sizes), -1 - at, np.r_[0, data[:-1]].astype(np.int64))[order]
     border = np.flatnonzero(before[1:] != before[:-1])
     a, b = order[border], order[border + 1]
+    del key, rank, order, before
     running, match = prefix_hashes(data), np.zeros(len(a), np.int64)
     room = np.minimum(ends[a] - a, ends[b] - b)
     step = 1 << int(sizes.max()).bit_length()
