@@ -26,7 +26,7 @@ from larkspur.session import load_table, run_folder
 LENGTH = 400
 ANCHOR = 32
 #: Text bytes whose segments make up one task.
-PART_BYTES = 24 << 20
+PART_BYTES = 8 << 20
 #: Segments of one anchor that an index takes; the strings of more frequent anchors are counted by hash.
 INDEXED = 6_000
 #: Bytes of segments in one index; building it takes about sixty times as much memory.
@@ -146,11 +146,13 @@ def sort_segments(texts: DataFrame, parts: int, length: int) -> DataFrame:
                 to = (((found["anchor"] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
                 order = np.argsort(to, kind="stable")
                 cuts = np.searchsorted(to[order], np.arange(parts + 1))
-                full = np.flatnonzero(np.diff(cuts))
+                full, packed, named = np.flatnonzero(np.diff(cuts)), [], []
                 for p in full.tolist():
                     own = found[order[cuts[p] : cuts[p + 1]]]
                     rows, own["row"] = np.unique(own["row"], return_inverse=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([p], pa.int64()), pa.array([own.tobytes()], pa.binary()), pa.array([names[:, rows].tobytes()], pa.binary())], ["part", "segments", "names"])
+                    packed.append(own.tobytes())
+                    named.append(names[:, rows].tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), pa.array(packed, pa.binary()), pa.array(named, pa.binary())], ["part", "segments", "names"])
 
     def settle(group: pa.Table) -> pa.Table:
         every, names, base = [], [], 0
