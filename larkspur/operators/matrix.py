@@ -6,6 +6,7 @@ assembled on the driver except small local factors (d-by-k).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -75,13 +76,12 @@ def sampled_cosine_similarities(df: DataFrame, key: str, col: str = "features",
     every estimate unbiased.  gamma = 64 log(d) / (epsilon^2 * threshold), so
     pairs at or above ``threshold`` are estimated within ``epsilon`` relative
     error with high probability, while the number of sampled products per
-    pair stays bounded however tall the table is.  The sampling
-    is decided by (key, pair, seed), so it repeats on any layout.
+    pair stays bounded however tall the table is.  One number per row, fixed
+    by (key, seed), decides for all pairs, so most rows of a tall table are
+    dropped before any product, and the sample repeats on any layout.
     """
     rows = complete_vectors(df, col, d).select(key, col)
     norms = rows.agg(*[F.sqrt(F.sum(F.get(col, i) * F.get(col, i))).alias(f"n{i}") for i in range(d)]).first()
-    import math
-
     # oversampling: the relative standard deviation of an estimate near the threshold falls as
     # 1 / sqrt(gamma * threshold); the log(d) factor covers all d * d pairs at once
     gamma = 64.0 * math.log(max(d, 2)) / (epsilon * epsilon * threshold)
@@ -89,18 +89,18 @@ def sampled_cosine_similarities(df: DataFrame, key: str, col: str = "features",
     norm = [float(norms[f"n{i}"] or 0.0) for i in range(d)]
     p = [min(1.0, sg / n) if n > 0 else 0.0 for n in norm]
     q = [min(sg, n) for n in norm]
-    aggs, pairs = [], []
+    aggs, pairs, draw = [], [], F.col("__draw")
     for i in range(d):
         for j in range(i + 1, d):
             if q[i] == 0 or q[j] == 0:
                 continue
-            keep = uniform_hash(F.col(key), seed, i * d + j) < F.lit(p[i] * p[j])
             prod = F.get(col, i) * F.get(col, j) / F.lit(q[i] * q[j])
-            aggs.append(F.sum(F.when(keep, prod).otherwise(F.lit(0.0))).alias(f"c{i}_{j}"))
+            aggs.append(F.sum(F.when(draw < p[i] * p[j], prod).otherwise(F.lit(0.0))).alias(f"c{i}_{j}"))
             pairs.append((i, j))
     if not aggs:
         return rows.sparkSession.createDataFrame([], "i INT, j INT, cosine DOUBLE")
-    one = rows.agg(*aggs)
+    most = max(p[i] * p[j] for i, j in pairs)
+    one = rows.select(col, uniform_hash(F.col(key), seed).alias("__draw")).where(draw < most).agg(*aggs)
     structs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
                         F.least(F.lit(1.0), F.col(f"c{i}_{j}")).alias("cosine")) for i, j in pairs]
     return one.select(F.explode(F.array(*structs)).alias("e")).select("e.*")

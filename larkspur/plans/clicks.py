@@ -64,7 +64,7 @@ def site_browser_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every (site, browser) combination of the distinct sites and browsers seen.
 
     The result is the product of the two distinct lists by definition; the
-    distinct browsers are the broadcast side when their count is small.
+    distinct browsers are the broadcast side when they are proven small.
     Copies of a record cannot change the lists, and the click topic is read
     once: both lists come from the stored distinct pairs.
     """
@@ -73,7 +73,7 @@ def site_browser_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     clicks = cut_lineage(pairs.where("valid").select("site", "browser"))
     sites = clicks.select("site").distinct()
     browsers = clicks.select("browser").distinct()
-    return sites.crossJoin(maybe_broadcast(browsers, 100_000))
+    return sites.crossJoin(maybe_broadcast(browsers))
 
 
 def latency_two_level_aggregate(spark: SparkSession, base_dir: str, zero: int = 1) -> DataFrame:

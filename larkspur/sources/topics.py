@@ -40,7 +40,7 @@ def records_from_positions(records: DataFrame, positions: DataFrame | None) -> D
     rec = decode_text(records, "msg_key", "msg_value").select(*RECORD_COLUMNS).dropDuplicates(TOPIC_KEY)
     if positions is None:
         return rec
-    joined = rec.join(maybe_broadcast(positions, 1_000_000), "kafka_partition", "left")
+    joined = rec.join(maybe_broadcast(positions), "kafka_partition", "left")
     return joined.where(F.col("first_offset").isNull() | (F.col("kafka_offset") >= F.col("first_offset"))).select(
         *RECORD_COLUMNS
     )
