@@ -27,6 +27,8 @@ LENGTH = 400
 ANCHOR = 32
 #: Text bytes whose segments make up one task.
 PART_BYTES = 8 << 20
+#: Text bytes that are cut into segments at once.
+CUT_BYTES = 1 << 19
 #: Segments of one anchor that an index takes; the strings of more frequent anchors are counted by hash.
 INDEXED = 6_000
 #: Bytes of segments in one index; building it takes about sixty times as much memory.
@@ -74,6 +76,17 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anchor
     return out
 
 
+def block_segments(block: pa.RecordBatch, length: int) -> np.ndarray:
+    """Segments of a block of texts, found in small cuts: the work takes some hundred bytes per text byte."""
+    found, first = [np.zeros(0, SEGMENT)], 0
+    for cut in row_blocks(block, "text", CUT_BYTES):
+        own = segments(*text_buffer(cut.column("text")), length)
+        own["row"] += first
+        first += cut.num_rows
+        found.append(own)
+    return np.concatenate(found)
+
+
 def counts_of(values: np.ndarray) -> np.ndarray:
     """How often each value occurs in the array."""
     _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
@@ -141,7 +154,7 @@ def sort_segments(texts: DataFrame, parts: int, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in row_blocks(batch, "text"):
-                found = segments(*text_buffer(block.column("text")), length)
+                found = block_segments(block, length)
                 names = np.stack([block.column("key").to_numpy(), block.column("id").to_numpy()])
                 to = (((found["anchor"] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
                 order = np.argsort(to, kind="stable")
