@@ -89,17 +89,39 @@ def test_repeated_passages(documents, texts, indexed, monkeypatch):
         assert found[k].key == "clash"
 
 
-def test_language_model(spark, documents, texts, scratch):
-    train = documents.where(~language_model.held_out())
-    model = language_model.train(train, scratch, 8)
-    table = {int(k) & 0xFFFFFFFF: n for k, n in language_model.table_rows(spark.read.parquet(f"{scratch}/pairs"), np.uint32).collect()}
-    nexts = np.arange(len(model.counts) - 1, dtype=np.uint32)
-    for before in [*range(min(20, len(model.words))), len(model.words), len(model.words) + 2]:
-        codes = language_model.scramble((np.uint32(before) << np.uint32(16)) | nexts)
-        counts = np.array([table.get(int(c), 0) for c in codes])
-        assert abs((10 ** model.log_pairs(codes, counts)).sum() - 1) < 1e-9
+@pytest.mark.parametrize("share", [60_000, 50, 1])
+def test_language_model(documents, texts, scratch, share, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARE", share)  # how many words are frequent changes no result
+    held = {r.doc_id for r in documents.where(language_model.held_out()).collect()}
+    spoken = [[None, *WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), "</s>"] for t in texts]
+    learned = [w for k, w in enumerate(spoken) if k not in held]
+    single, pairs = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in zip(t, t[1:]))
+    size, numbers = single.total() + len(single) + 1, Counter(pairs.values())
+    factors = language_model.discounts([numbers[r] for r in range(7)])
+    after = {}
+    for (a, b), n in pairs.items():
+        after.setdefault(a, {})[b] = n
+    alone = lambda w: (single[w] + 1) / size
+
+    def chance(a, b):
+        if a not in after:
+            return alone(b)
+        total, kept = sum(after[a].values()), sum(n * factors[min(n, 6)] for n in after[a].values())
+        total += kept > total - 1e-9
+        if b in after[a]:
+            return after[a][b] * factors[min(after[a][b], 6)] / total
+        return (1 - kept / total) / (1 - sum(map(alone, after[a]))) * alone(b)
+
+    for a in [None, *list(single)[:20]]:
+        assert abs(sum(chance(a, b) for b in [*single, "never seen"]) - 1) < 1e-9
+    model = language_model.train(documents.where(~language_model.held_out()), scratch, 8)
     scored = language_model.score(documents, model, scratch, 8).collect()
     assert len(scored) == len(texts) and all(math.isfinite(r.score) and r.score < 0 for r in scored)
+    for r in scored:
+        t = spoken[r.doc_id]
+        assert (r.n_tokens, r.n_known) == (len(t) - 1, sum(w in single for w in t[1:]))
+        assert r.base_score == pytest.approx(sum(math.log10(alone(w)) for w in t[1:]))
+        assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(t, t[1:])))
 
 
 def test_host_rules(base_dir, spark, texts):
