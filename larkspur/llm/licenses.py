@@ -1,9 +1,11 @@
-"""Finding licence texts: exact phrases, and blocks that contain most of a known notice.
-
-A block is a line of a text. It matches a notice when it holds at least ``THRESHOLD`` of the
-notice's distinct words. Notice words are ordered by how many texts of the corpus hold them,
-rarest first. A block that misses all of a notice's first words, as many as it may miss plus one,
-cannot match, so only blocks with one of these few rare words are joined and compared.
+"""Finding licence texts: exact phrases, and passages that contain most of a known notice.
+
+A passage is a window of consecutive words, whatever line breaks stand between them. It is as long
+as the notice and a little longer, for words that comment signs or edits put in between. It matches
+when it holds at least ``THRESHOLD`` of the notice's distinct words. Notice words are ordered by how
+many texts of the corpus hold them, rarest first. A window that misses all of a notice's first
+words, as many as it may miss plus one, cannot match, so only the surroundings of these few rare
+words are joined and compared.
 """
 
 from __future__ import annotations
@@ -57,43 +59,52 @@ def phrase_places(tokens: Column, phrases: dict[str, str]) -> Column:
     return F.filter(places, lambda p: p.label.isNotNull())
 
 
-def notice_table(blocks: DataFrame, notices: dict[str, str]) -> DataFrame:
-    """(label, notice, size, place, word): each notice's words in the order of the whole corpus.
+def notice_table(texts: DataFrame, notices: dict[str, str]) -> DataFrame:
+    """(label, notice, length, size, place, word): each notice's words in the order of the whole corpus.
 
-    ``blocks`` has ``tokens``. Only words of notices are counted, over all texts.
+    ``texts`` has ``tokens``. Only words of notices are counted, over all texts. ``length`` counts
+    repeated words of the notice too, ``size`` does not.
     """
-    spark = blocks.sparkSession
-    listed = spark.createDataFrame(list(notices.items()), "label string, text string").select("label", F.array_distinct(words(F.col("text"))).alias("notice"))
+    spark = texts.sparkSession
+    listed = spark.createDataFrame(list(notices.items()), "label string, text string").select("label", words(F.col("text")).alias("notice"))
+    listed = listed.select("label", F.array_distinct("notice").alias("notice"), F.size("notice").alias("length"))
     vocabulary = F.array(*(F.lit(w) for w in sorted({w for r in listed.collect() for w in r.notice})))
-    seen = blocks.select(F.explode(F.array_intersect("tokens", vocabulary)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
-    placed = listed.select("label", "notice", F.explode("notice").alias("word")).join(seen, "word", "left")
-    ordered = placed.groupBy("label", "notice").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "word"))).alias("ordered"))
-    return ordered.select("label", "notice", F.size("notice").alias("size"), F.posexplode(F.col("ordered.word")).alias("place", "word"))
+    seen = texts.select(F.explode(F.array_intersect("tokens", vocabulary)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    placed = listed.select("label", "notice", "length", F.explode("notice").alias("word")).join(seen, "word", "left")
+    ordered = placed.groupBy("label", "notice", "length").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "word"))).alias("ordered"))
+    return ordered.select("label", "notice", "length", F.size("notice").alias("size"), F.posexplode(F.col("ordered.word")).alias("place", "word"))
 
 
-def matching_blocks(texts: DataFrame, notices: dict[str, str] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
-    """(doc_id, line, label, containment) for every line that holds enough of a notice's words.
+def matching_passages(texts: DataFrame, notices: dict[str, str] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
+    """(doc_id, label, containment) for every text with a passage that holds enough of a notice's words.
 
-    ``texts`` has doc_id, text and ``tokens``, the text's words.
+    ``texts`` has doc_id and ``tokens``, the text's words.
     """
     allowed = F.floor(F.col("size") - F.ceil(F.col("size") * threshold - 1e-9))  # words a match may lack
-    first = F.broadcast(notice_table(texts, notices).where(F.col("place") <= allowed))  # a few words a notice
-    rare = texts.sparkSession.createDataFrame([(sorted({r.word for r in first.select("word").collect()}),)], "rare array<string>")
+    first = notice_table(texts, notices).where(F.col("place") <= allowed).withColumn("length", F.ceil(F.col("length") / threshold).cast("int"))
+    rows = first.collect()  # a few words a notice
+    first = F.broadcast(texts.sparkSession.createDataFrame(rows, first.schema))
+    longest = max((r.length for r in rows), default=1)
+    rare = texts.sparkSession.createDataFrame([(sorted({r.word for r in rows}),)], "rare array<string>")
     near = texts.crossJoin(F.broadcast(rare)).where(F.arrays_overlap("tokens", "rare"))  # one row of words
-    lines = near.select("doc_id", "rare", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-    lines = lines.select("doc_id", "line", "rare", F.array_distinct(words(F.col("block"))).alias("block"))
-    shared = F.explode(F.array_intersect("block", "rare")).alias("word")
-    pairs = lines.select("doc_id", "line", "block", shared).join(first, "word")
-    pairs = pairs.where(F.size("block") >= F.col("size") * threshold - 1e-9)  # too short to hold enough
-    held = F.size(F.array_intersect("block", "notice")) / F.col("size")
-    found = pairs.select("doc_id", "line", "label", held.alias("containment")).where(F.col("containment") >= threshold - 1e-9)
-    return found.groupBy("doc_id", "line", "label").agg(F.max("containment").alias("containment"))
+
+    def around(word: Column, i: Column) -> Column:
+        start = F.greatest(i - longest + 2, F.lit(1))
+        return F.when(F.array_contains("rare", word), F.struct(word.alias("word"), F.slice("tokens", start, i + longest + 1 - start).alias("around")))
+
+    places = near.select("doc_id", F.explode(F.filter(F.transform("tokens", around), lambda p: p.isNotNull())).alias("p"))
+    pairs = places.select("doc_id", "p.word", "p.around").join(first, "word")
+    pairs = pairs.where(F.size(F.array_intersect("around", "notice")) >= F.col("size") * threshold - 1e-9)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("around") - F.col("length") + 1, F.lit(1)))
+    held = F.array_max(F.transform(starts, lambda s: F.size(F.array_intersect(F.slice("around", s, F.col("length")), "notice"))))
+    found = pairs.groupBy("doc_id", "label").agg(F.max(held / F.col("size")).alias("containment"))
+    return found.where(F.col("containment") >= threshold - 1e-9)
 
 
 def license_labels(spark: SparkSession, base_dir: str, notices: dict[str, str] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
     """Licence phrases and notices of every document.
 
-    ``score`` is the largest share of a notice or phrase that a block holds, 0 without a match. A
+    ``score`` is the largest share of a notice or phrase that a passage holds, 0 without a match. A
     null text has no words. Rows that share a doc_id share the labels found in any of them.
     """
     texts = load_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -101,7 +112,7 @@ def license_labels(spark: SparkSession, base_dir: str, notices: dict[str, str] =
     heads = F.array(*(F.lit(p.split()[0]) for p in PHRASES))
     places = F.when(F.arrays_overlap("tokens", heads), phrase_places(F.col("tokens"), PHRASES))
     base = texts.select("doc_id", F.size("tokens").cast("long").alias("n_words"), places.alias("places"))
-    notes = matching_blocks(texts, notices, threshold).groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
+    notes = matching_passages(texts, notices, threshold).groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
     own = F.coalesce("places.label", F.array().cast("array<string>"))
     return base.join(notes, "doc_id", "left").select(
         "doc_id",

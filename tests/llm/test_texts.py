@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -147,6 +148,18 @@ def test_licences(spark, scratch):
     assert [(r.n_base, r.first_word, r.last_word, r.labels) for r in found] == [(2, 2, 5, "mit"), (0, None, None, "mit"), (0, None, None, ""), (0, None, None, ""), (1, 0, 0, "cc-by")]
 
 
+@pytest.mark.parametrize("label", licenses.NOTICES)
+def test_wrapped_licences(spark, scratch, label):
+    notice = licenses.NOTICES[label]
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(notice, 40))
+    scattered = " ".join(f"{w} {'filler ' * 9}" for w in notice.split())
+    rows = [f"{'before ' * 90}\n{wrapped}\n{'after ' * 90}", wrapped, scattered]
+    spark.createDataFrame(enumerate(rows), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    texts = spark.read.parquet(f"{scratch}/documents.parquet").withColumn("tokens", licenses.words(F.col("text")))
+    found = licenses.matching_passages(texts).where(F.col("label") == label).collect()
+    assert sorted((r.doc_id, r.containment) for r in found) == [(0, 1.0), (1, 1.0)]
+
+
 def test_quality_network_learns(spark):
     pick = random.Random(1)
     good = [" ".join(pick.choices(["some", "plain", "words", "here"], k=pick.randint(5, 200))) for _ in range(150)]
