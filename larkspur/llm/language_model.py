@@ -72,8 +72,8 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def pair_parts(first: np.ndarray, keys: np.ndarray, parts: int) -> np.ndarray:
-    """The partition of each pair: that of its first word, or its own if that word is frequent."""
-    return part_of(np.where(first < IDS, keys, first), parts)
+    """The partition of each pair: an even number by its first word, or an odd one by itself if that word is frequent."""
+    return 2 * part_of(np.where(first < IDS, keys, first), parts) + (first < IDS)
 
 
 def dealt(places: np.ndarray, order: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -136,7 +136,7 @@ def count_pairs(texts: DataFrame, model: Model, parts: int, path: str) -> DataFr
                 keys, at, counts = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
                 first, second = first[at], second[at]
                 places = pair_parts(first, keys, parts)
-                for p, own in dealt(places, np.lexsort((second, first, places)), parts):
+                for p, own in dealt(places, np.lexsort((second, first, places)), 2 * parts):
                     yield pa.RecordBatch.from_pydict({"part": [p], "first": [planes(first[own])], "second": [planes(second[own])], "counts": [counts[own].astype(np.uint32).tobytes()]})
 
     def add(group: pa.Table) -> pa.Table:
@@ -354,8 +354,8 @@ def score(documents: DataFrame, model: Model, path: str, parts: int) -> DataFram
                 yield message(-1 - number % parts, number, ids.tobytes() + nulls.tobytes(), b"", table.tobytes())
                 first, second, rows = first[~hot], second[~hot], rows[~hot].astype(np.int32)
                 places = pair_parts(first, keys[~hot], parts)
-                order = np.argsort(places * 4 + (first < IDS) * 2 + (second < IDS), kind="stable")  # like with like compresses
-                for p, chosen in dealt(places, order, parts):
+                order = np.argsort(places * 2 + (second < IDS), kind="stable")  # like with like compresses
+                for p, chosen in dealt(places, order, 2 * parts):
                     yield message(p, number, planes(first[chosen]), planes(second[chosen]), rows[chosen].tobytes())
                 number += 1
 
@@ -430,7 +430,7 @@ def score(documents: DataFrame, model: Model, path: str, parts: int) -> DataFram
         return pa.table({"doc_id": pa.array(ids, mask=nulls), **dict(zip(("n_tokens", "n_known", "base_score", "score"), columns))})
 
     read = lambda name, schema: spark.read.schema(schema).parquet(f"{path}/{name}")
-    tables = read("pairs", PAIRS).unionByName(read("firsts", FIRSTS), allowMissingColumns=True)
+    tables = read("pairs", PAIRS).unionByName(read("firsts", FIRSTS).withColumn("part", F.col("part") * 2), allowMissingColumns=True)
     asked = documents.select("doc_id", "text").mapInArrow(send, ASKED)
     answered = asked.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(look_up, ASKED)
     answered = answered.groupBy("part").cogroup(read("words", PACKED).groupBy("part")).applyInArrow(look_up_alone, ASKED)
