@@ -20,6 +20,8 @@ from larkspur.functions.text import field, has_fields, split_fields
 LOG_KEY = ["source", "byte_offset"]
 TOPIC_KEY = ["kafka_partition", "kafka_offset"]
 STATION_KEY = ["station_file", "line_no"]
+# A decimal number: optional minus, digits, optional fraction.
+DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def dedupe(df: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -269,12 +271,17 @@ def parse_delimited(lines: DataFrame, column: str, sep: str, fields: Sequence[tu
     return out.drop("__ok")
 
 
-def parse_vectors(lines: DataFrame, column: str = "value", sep: str = " ", keep: Sequence[str] = ()) -> DataFrame:
-    """Numeric text lines to ``features ARRAY<DOUBLE>``; lines with a non-number are dropped."""
+def parse_vectors(lines: DataFrame, column: str = "value", sep: str = " ", keep: Sequence[str] = (),
+                  width: int | None = None) -> DataFrame:
+    """Numeric text lines to ``features ARRAY<DOUBLE>``; lines with anything but decimal numbers are dropped.
+
+    With ``width``, lines of more or fewer numbers are dropped too.
+    """
     parts = F.filter(F.split(F.trim(F.col(column)), _sep_regex(sep), -1), lambda x: x != "")
-    values = F.transform(parts, lambda x: x.try_cast("double"))
+    values = F.transform(parts, lambda x: F.when(x.rlike(DECIMAL), x.try_cast("double")))
     out = lines.select(*keep, values.alias("features"))
-    return out.where(F.forall("features", lambda x: x.isNotNull()) & (F.size("features") > 0))
+    size = F.size("features")
+    return out.where(F.forall("features", lambda x: x.isNotNull()) & ((size > 0) if width is None else (size == width)))
 
 
 def _sep_regex(sep: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larkspur.operators.aggregates import combine_by_key, geometric_mean, two_level_aggregate
 from larkspur.operators.records import click_fields, parse_clicks, valid_clicks
 from larkspur.operators.sizing import maybe_broadcast
-from larkspur.operators.stats import chi_square_uniform
+from larkspur.operators.stats import chi_square_by_group, chi_square_uniform
 from larkspur.session import cut_lineage, load_table, run_folder, write_and_read
 
 
@@ -54,6 +54,13 @@ def site_share_chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
     return chi_square_uniform(observed, "observed")
 
 
+def browser_mix_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites with an unusual audience: each site's browsers tested against their shares of all clicks."""
+    clicks = valid_clicks(load_table(spark, base_dir, "click_events"))
+    counts = clicks.groupBy("site", "browser").agg(F.count(F.lit(1)).alias("n"))
+    return chi_square_by_group(cut_lineage(counts), "site", "browser", "n").withColumnRenamed("total", "clicks")
+
+
 def latency_geometric_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """(site, n, geo_mean) of click latency, computed in log space."""
     clicks = valid_clicks(load_table(spark, base_dir, "click_events"))

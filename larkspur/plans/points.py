@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.regression import IsotonicRegression, LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators import matrix as mx
 from larkspur.operators import ml
 from larkspur.operators import stats as st
+from larkspur.operators.isotonic import isotonic_fit
 from larkspur.operators.sampling import keyed_split
-from larkspur.session import load_table, run_folder
+from larkspur.session import cut_lineage, load_table, run_folder
 from larkspur.sources.libsvm import read_libsvm, write_libsvm
 
 D = 10
@@ -224,16 +225,7 @@ def score_with_saved_model(spark: SparkSession, base_dir: str, model_dir: str |
 
 def isotonic_regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-decreasing fit of the target on the first feature, at each distinct feature value."""
-    rows = _complete(spark, base_dir).where(F.col("target").isNotNull()).select(
-        F.get(F.col("features"), 0).alias("x"), F.col("target").alias("y")
-    )
-    data = rows.select("x", "y", F.array("x").alias("xs"))
-    data = ml.with_vector(data, "xs", "fv").cache()
-    model = IsotonicRegression(featuresCol="fv", labelCol="y", isotonic=True).fit(data)
-    xs = data.select("x").distinct()
-    data.unpersist()
-    out = model.transform(ml.with_vector(xs.select("x", F.array("x").alias("xs")), "xs", "fv"))
-    return out.select("x", F.col("prediction").alias("fitted"))
+    return isotonic_fit(_complete(spark, base_dir), F.get("features", 0), F.col("target"))
 
 
 def kmeans_clusters(spark: SparkSession, base_dir: str, k: int = 2, max_iter: int = 20, seed: int = 1) -> DataFrame:
@@ -263,6 +255,25 @@ def frequent_itemsets(spark: SparkSession, base_dir: str, min_support: float = 0
     return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint"))
 
 
+def basket_association_rules(spark: SparkSession, base_dir: str, min_support: float = 0.2) -> DataFrame:
+    """Rules "who buys these also buys that" from all itemsets in at least ``min_support`` of the baskets.
+
+    Each item of an itemset is once the consequent.  The antecedent and the
+    consequent are frequent too, so their counts are found by joining the
+    itemsets to themselves.
+    """
+    total = load_table(spark, base_dir, "baskets").count()
+    sets = cut_lineage(frequent_itemsets(spark, base_dir, min_support))
+    rules = sets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("consequent"))
+    rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent")))
+    of_antecedent = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_freq"))
+    of_consequent = sets.where(F.size("items") == 1).select(F.get("items", 0).alias("consequent"), F.col("freq").alias("consequent_freq"))
+    confidence = F.col("freq") / F.col("antecedent_freq")
+    return rules.join(of_antecedent, "antecedent").join(of_consequent, "consequent").select(
+        "antecedent", "consequent", "freq", confidence.alias("confidence"), (confidence / (F.col("consequent_freq") / total)).alias("lift")
+    )
+
+
 # ------------------------------------------------------------ generated training tables
 
 def _keys(spark, base_dir):
@@ -364,3 +375,19 @@ SELECT point_id, y AS label, c AS prediction FROM best WHERE rn = 1"""
 
 NAIVE_BAYES_ACCURACY_SQL = f"""WITH {_NB}
 SELECT count(*)::BIGINT AS n, avg(CASE WHEN c = y THEN 1.0 ELSE 0.0 END) AS accuracy FROM best WHERE rn = 1"""
+
+BASKET_ASSOCIATION_RULES_SQL = """WITH RECURSIVE b AS (
+  SELECT basket_id, list_distinct(list_filter(items, lambda x: x IS NOT NULL)) AS items FROM baskets),
+i AS (SELECT basket_id, unnest(items) AS item FROM b),
+n AS (SELECT count(*) AS n FROM baskets),
+one AS (SELECT item, count(*) AS freq FROM i, n GROUP BY item, n.n HAVING count(*) >= 0.2 * n.n),
+sets(items) AS (
+  SELECT [item] FROM one
+  UNION ALL
+  SELECT list_append(s.items, o.item) FROM sets s JOIN one o ON o.item > s.items[-1]
+  WHERE (SELECT count(*) FROM b WHERE list_has_all(b.items, list_append(s.items, o.item))) >= 0.2 * (SELECT n FROM n)),
+f AS (SELECT items, (SELECT count(*) FROM b WHERE list_has_all(b.items, sets.items)) AS freq FROM sets),
+r AS (SELECT items, freq, unnest(items) AS consequent FROM f WHERE len(items) > 1)
+SELECT a.items AS antecedent, r.consequent, r.freq, r.freq / a.freq AS confidence,
+  (r.freq / a.freq) / (one.freq / (SELECT n FROM n)) AS lift
+FROM r JOIN f a ON a.items = list_filter(r.items, lambda x: x <> r.consequent) JOIN one ON one.item = r.consequent"""

@@ -61,8 +61,7 @@ def session_windows_by_client(spark: SparkSession, base_dir: str, gap_seconds: i
     """Sessions of each browser's clicks, ended by more than ``gap_seconds`` without one."""
     clicks = valid_clicks(load_table(spark, base_dir, "click_events"))
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    # a session ends one microsecond after the last moment that still belongs to it
-    window = F.session_window("ts", f"{int(gap_seconds)} seconds 1 microsecond")
+    window = F.session_window("ts", f"{int(gap_seconds)} seconds")  # windows that touch become one
     sessions = clicks.groupBy(window.alias("w"), "browser").agg(F.min("ts").alias("session_start"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("clicks"))
     return sessions.select("browser", "session_start", (F.col("last") + gap).alias("session_end"), "clicks")
 

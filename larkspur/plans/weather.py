@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.numbers import decimal_or_null
 from larkspur.operators.ranking import rows_of_first_keys, top_k, with_position
-from larkspur.operators.records import STATION_KEY, dedupe, station_fields, type_station_lines
+from larkspur.operators.records import STATION_KEY, dedupe, parse_vectors, station_fields, type_station_lines
 from larkspur.session import load_table, run_folder, write_and_read
 
 # Missing-value marker of the amount field and suspect-quality flag value.
@@ -56,6 +56,12 @@ def rainfall_fixed_width_top10(spark: SparkSession, base_dir: str, n: int = 10)
     return out.select("year", "amount_sum", F.col("rank").cast("int"))
 
 
+def weather_line_vectors(spark: SparkSession, base_dir: str, width: int = 15) -> DataFrame:
+    """Station lines of ``width`` decimal numbers as vectors; lines with anything else are left out."""
+    lines = dedupe(_lines(spark, base_dir), STATION_KEY, ["line"])
+    return parse_vectors(lines, "line", keep=STATION_KEY, width=width).withColumnRenamed("features", "values")
+
+
 def clean_weather_observations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed clean observations; rejected lines are quarantined with a reason.
 
@@ -110,3 +116,7 @@ FROM w WHERE len(f) = 15 AND f[12] <> '999.9' AND regexp_full_match(f[12], '-?[0
 
 FIRST_WEATHER_LINES_SQL = """SELECT DISTINCT station_file, line_no, line FROM weather_lines
 ORDER BY station_file, line_no LIMIT 2"""
+
+WEATHER_LINE_VECTORS_SQL = """SELECT station_file, line_no, list_transform(p, lambda x: x::DOUBLE) AS values
+FROM (SELECT DISTINCT station_file, line_no, regexp_split_to_array(trim(line, ' '), ' +') AS p FROM weather_lines)
+WHERE len(p) = 15 AND len(list_filter(p, lambda x: NOT regexp_full_match(x, '-?[0-9]+(\\.[0-9]+)?'))) = 0"""

@@ -42,10 +42,10 @@ def test_retention_starts_at_one(spark, tables):
 
 def test_sessions_end_after_the_gap(spark, scratch):
     start = dt.datetime(2026, 3, 5, 12)
-    after = [0, 300, 601, 602]  # seconds: the second click is just within the gap, the third is not
+    after = [0, 300, 600.000001, 602]  # seconds: the second click is just within the gap, the third is not
     table = [(0, k, start + dt.timedelta(seconds=s), None, "site fox 5") for k, s in enumerate(after)]
     schema = "kafka_partition INT, kafka_offset BIGINT, ts TIMESTAMP, msg_key STRING, msg_value STRING"
     spark.createDataFrame(table + table[:1], schema).write.parquet(f"{scratch}/click_events.parquet")
     found = sorted(reports.session_windows_by_client(spark, scratch).collect())
     at = lambda s: start + dt.timedelta(seconds=s)
-    assert [tuple(r) for r in found] == [("fox", at(0), at(600), 2), ("fox", at(601), at(902), 2)]
+    assert [tuple(r) for r in found] == [("fox", at(0), at(600), 2), ("fox", at(600.000001), at(902), 2)]
