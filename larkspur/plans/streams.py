@@ -8,6 +8,7 @@ to resume an earlier run) and returns the job's final result as a table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larkspur.plans.geo import typed_rules
 from larkspur.session import load_table, run_folder
@@ -103,15 +104,16 @@ def stream_batch_word_count(spark: SparkSession, base_dir: str, folder: str | No
     """(batch_id, word, count): word counts of each micro-batch of the text stream."""
     spec = _spec(spark, "stream_batch_word_count", folder)
     jobs.per_batch_word_count(table_stream(spark, base_dir, "text_lines"), spec)
-    return jobs.read_output(spark, spec).select("batch_id", "word", "count")
+    counts = jobs.read_batches(spark, spec)
+    return _empty(spark, "batch_id BIGINT, word STRING, count BIGINT") if counts is None else counts.select("batch_id", "word", "count")
 
 
 def stream_preview(spark: SparkSession, base_dir: str, folder: str | None = None, rows: int = 5) -> DataFrame:
     """Print each micro-batch of the text stream; returns (batch_id, input_rows) of what was shown."""
     spec = _spec(spark, "stream_preview", folder)
-    query = jobs.preview(table_stream(spark, base_dir, "text_lines"), spec, rows)
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id BIGINT, input_rows BIGINT")
+    jobs.preview(table_stream(spark, base_dir, "text_lines"), spec, rows)
+    shown = jobs.read_batches(spark, spec)
+    return _empty(spark, "batch_id BIGINT, input_rows BIGINT") if shown is None else shown.select(F.col("batch_id").cast("bigint"), "input_rows")
 
 
 # ------------------------------------------------------------------ reference SQL

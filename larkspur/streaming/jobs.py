@@ -18,7 +18,8 @@ from larkspur.functions.numbers import decimal_or_null
 from larkspur.functions.text import space_tokens, split_fields
 from larkspur.operators.ranges import range_lookup
 from larkspur.operators.records import TOPIC_KEY, click_fields
-from larkspur.streaming.sinks import KeyedStore, write_batch_once
+from larkspur.streaming.redelivery import first_deliveries
+from larkspur.streaming.sinks import KeyedStore, read_committed, write_batch_once
 
 
 @dataclass
@@ -50,15 +51,6 @@ def _run(writer, spec: RunSpec):
     return query
 
 
-def drop_all_redeliveries(records: DataFrame) -> DataFrame:
-    """Remove records delivered twice, however late either copy arrives.
-
-    State holds the partition and offset of every record, so totals miss
-    nothing and count nothing twice; it grows with the stream.
-    """
-    return records.dropDuplicates(TOPIC_KEY)
-
-
 def drop_redeliveries(records: DataFrame, delay: str) -> DataFrame:
     """Remove records delivered twice (same partition and offset) within an event-time watermark.
 
@@ -82,11 +74,11 @@ def running_revenue_by_province(orders: DataFrame, rules: DataFrame, spec: RunSp
 
     Orders are parsed and located exactly as in the batch report; the rule
     table is a static broadcast side of a stream-static join.  State holds
-    one total per province plus the key of every record.
+    one total per province and the intervals of offsets seen so far.
     ``store`` is a ``KeyedStore`` (default, a folder under ``spec``) or a
     ``JdbcKeyedStore`` for a database table.
     """
-    rec = drop_all_redeliveries(orders)
+    rec = first_deliveries(orders)
     f = split_fields(F.col("msg_value"), " ")
     amount = decimal_or_null(F.get(f, 4), 18, 2)
     kept = rec.where((F.size(f) >= 5) & amount.isNotNull()).select(
@@ -99,7 +91,7 @@ def running_revenue_by_province(orders: DataFrame, rules: DataFrame, spec: RunSp
 
 def running_word_count(lines: DataFrame, spec: RunSpec) -> KeyedStore:
     """Running count of every word since the start; every word stays once seen."""
-    rec = drop_all_redeliveries(lines)
+    rec = first_deliveries(lines)
     words = rec.select(F.explode(space_tokens(F.col("msg_value"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _upsert_job(counts, ["word"], spec)
@@ -163,7 +155,7 @@ def window_rows(lines: DataFrame, spec: RunSpec, size: str = "5 seconds", slide:
     Stateless apart from redelivery removal, so rows are written as soon as
     they arrive; the file sink and checkpoint together write each batch once.
     """
-    rec = drop_all_redeliveries(lines)
+    rec = first_deliveries(lines)
     tagged = rec.select(F.window("ts", size, slide).alias("window"), *TOPIC_KEY, "msg_value").select(
         *_window_cols(), *TOPIC_KEY, "msg_value"
     )
@@ -173,7 +165,7 @@ def window_rows(lines: DataFrame, spec: RunSpec, size: str = "5 seconds", slide:
 
 def ingest_records(records: DataFrame, spec: RunSpec) -> str:
     """Copy every record once into a Parquet folder, surviving restarts through the checkpoint."""
-    rec = drop_all_redeliveries(records)
+    rec = first_deliveries(records)
     _run(rec.writeStream.outputMode("append").format("parquet").option("path", spec.output), spec)
     return spec.output
 
@@ -196,10 +188,27 @@ def per_batch_word_count(lines: DataFrame, spec: RunSpec) -> str:
 
 
 def preview(records: DataFrame, spec: RunSpec, rows: int = 20):
-    """Print each micro-batch to the console (first ``rows`` rows) at the trigger interval."""
-    writer = records.writeStream.format("console").option("numRows", rows).option("truncate", "false")
-    return _run(writer, spec)
+    """Print each micro-batch to the console (first ``rows`` rows) at the trigger interval.
+
+    The number of rows of every batch is stored under ``batch_id=<id>``.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            print(f"batch {batch_id}")
+            batch.show(rows, truncate=False)
+            write_batch_once(batch.agg(F.count(F.lit(1)).alias("input_rows")), f"{spec.output}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return _run(records.writeStream.foreachBatch(show), spec)
 
 
 def read_output(spark: SparkSession, spec: RunSpec) -> DataFrame:
+    """What an append-only job has written."""
     return spark.read.parquet(spec.output)
+
+
+def read_batches(spark: SparkSession, spec: RunSpec) -> DataFrame | None:
+    """What a job has written batch by batch, with ``batch_id`` (None before the first batch)."""
+    return read_committed(spark, spec.output, "batch_id")

@@ -1,34 +1,45 @@
 """Idempotent sinks for streaming results.
 
 ``KeyedStore`` keeps one current row per key.  Each micro-batch writes the
-rows whose values changed into its own folder ``batch=<id>``.  A batch that
-is replayed after a failure carries the same rows, so a folder already
-committed (``_SUCCESS`` present) is left as it is and the replay writes
-nothing; nothing is ever deleted.  Reading the store takes the row of the latest batch per
+rows whose values changed into its own folder ``batch=<id>``.  Every attempt
+has a folder of its own in there, and only a complete one (``_SUCCESS``
+present) is ever read.  A batch that is replayed after a complete attempt
+writes nothing; nothing is ever deleted.  Reading the store takes the row of the latest batch per
 key.  Writes are append-only, so the cost of a batch follows its changes,
 not the size of the store.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.session import path_exists
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` that were written to the end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().getParent().toString() for status in found or []]
 
 
 def write_batch_once(batch: DataFrame, path: str) -> None:
-    """Write a micro-batch's rows to ``path`` unless an earlier attempt already committed them.
+    """Write a micro-batch's rows below ``path`` unless an earlier attempt was complete.
 
-    A failed attempt leaves no committed data files (only a hidden temporary
-    folder), so the retry appends into the same folder.
+    An attempt that was cut short may have left some of its files, so each
+    attempt writes to a folder of its own.
     """
-    spark = batch.sparkSession
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return
-    batch.write.mode("append").parquet(path)
+    if not complete_folders(batch.sparkSession, f"{path}/attempt=*"):
+        batch.write.parquet(f"{path}/attempt=a{uuid.uuid4().hex}")
+
+
+def read_committed(spark: SparkSession, path: str, number: str, after: int = -1) -> DataFrame | None:
+    """The complete attempts below ``path/<number>=<n>`` for every n above ``after``, or None."""
+    folders = complete_folders(spark, f"{path}/{number}=*/attempt=*")
+    wanted = [f for f in folders if int(f.rsplit("/", 2)[1].split("=")[1]) > after]
+    return spark.read.option("basePath", path).parquet(*wanted).drop("attempt") if wanted else None
 
 
 class KeyedStore:
@@ -44,13 +55,10 @@ class KeyedStore:
         The batch is persisted for the emptiness test and the write, so the
         micro-batch (and any state update behind it) is computed once.
         """
-        path = f"{self.path}/batch={batch_id}"
-        if path_exists(batch.sparkSession, f"{path}/_SUCCESS"):
-            return
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                batch.write.mode("append").parquet(path)
+                write_batch_once(batch, f"{self.path}/batch={batch_id}")
         finally:
             batch.unpersist()
 
@@ -66,39 +74,23 @@ class KeyedStore:
     def snapshot_root(self) -> str:
         return f"{self.path}_snapshots"
 
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        if not path_exists(spark, self.snapshot_root):
-            return None
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.snapshot_root)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name[len("upto="):]))
-        return max(ids) if ids else None
+    def _latest_snapshot(self, spark: SparkSession) -> int:
+        folders = complete_folders(spark, f"{self.snapshot_root}/upto=*/attempt=*")
+        return max((int(f.rsplit("/", 2)[1].split("=")[1]) for f in folders), default=-1)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """Current contents: the latest stored row of every key (None before the first write).
 
         Starts from the newest snapshot, if any, and reads only the batch
-        folders written after it (pruned by the batch number).
+        folders written after it.
         """
         snap = self._latest_snapshot(spark)
-        parts = []
-        if snap is not None:
-            parts.append(spark.read.parquet(f"{self.snapshot_root}/upto={snap}"))
-        if path_exists(spark, self.path):
-            batches = spark.read.parquet(self.path)
-            if snap is not None:
-                batches = batches.where(F.col("batch") > snap)
-            parts.append(batches)
-        if not parts:
+        rows = read_committed(spark, self.path, "batch", snap)
+        if snap >= 0:
+            saved = read_committed(spark, self.snapshot_root, "upto", snap - 1).withColumnRenamed("upto", "batch")
+            rows = saved if rows is None else saved.unionByName(rows)
+        if rows is None:
             return None
-        rows = parts[0]
-        for extra in parts[1:]:
-            rows = rows.unionByName(extra, allowMissingColumns=True)
         latest = Window.partitionBy(*self.key).orderBy(F.col("batch").desc())
         return rows.withColumn("__rn", F.row_number().over(latest)).where("__rn = 1").drop("__rn", "batch")
 
@@ -108,13 +100,12 @@ class KeyedStore:
         Returns the last batch number the snapshot covers.  Older folders are
         left in place (nothing is deleted); a snapshot already written is kept.
         """
-        if not path_exists(spark, self.path):
-            return None
-        upto = spark.read.parquet(self.path).agg(F.max("batch")).first()[0]
-        if upto is None or upto == self._latest_snapshot(spark):
-            return upto
-        current = self.read(spark).withColumn("batch", F.lit(upto).cast("int"))
-        write_batch_once(current, f"{self.snapshot_root}/upto={upto}")
+        snap = self._latest_snapshot(spark)
+        batches = read_committed(spark, self.path, "batch", snap)
+        if batches is None:
+            return snap if snap >= 0 else None
+        upto = batches.agg(F.max("batch")).first()[0]
+        write_batch_once(self.read(spark), f"{self.snapshot_root}/upto={upto}")
         return upto
 
 

@@ -2,12 +2,16 @@
 
 import datetime as dt
 import os
+import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from larkspur.plans.geo import revenue_by_province, typed_rules
 from larkspur.plans.text import word_counts
 from larkspur.streaming import jobs
+from larkspur.streaming.redelivery import add_offsets
+from larkspur.streaming.sinks import KeyedStore, read_committed
 from larkspur.streaming.sources import RECORD_SCHEMA, record_file_stream
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -143,7 +147,7 @@ def test_per_batch_counts_keep_batches_apart(spark, scratch):
     _write_batch(spark, inbox, "b", _text_rows(6, 6))
     spec = jobs.RunSpec(os.path.join(scratch, "pbjob"))
     jobs.per_batch_word_count(record_file_stream(spark, inbox, "*.parquet", 1), spec)
-    out = jobs.read_output(spark, spec)
+    out = jobs.read_batches(spark, spec)
     per_batch = {r["batch_id"]: r["n"] for r in out.groupBy("batch_id").agg(F.sum("count").alias("n")).collect()}
     def n_tokens(value):
         stripped = value.rstrip(" ")
@@ -190,3 +194,56 @@ def test_database_store_survives_a_restart(spark, scratch):
     jobs.running_revenue_by_province(record_file_stream(spark, inbox, "*.parquet"), rules, spec, store=store)
     got = {r["province"]: float(r["revenue"]) for r in store.read(spark).collect()}
     assert got == {"East": 11.5, "West": -3.0, "unknown": 7.25}
+
+
+def test_an_attempt_that_was_cut_short_does_not_count(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 1)], "k STRING, v INT")
+    store = KeyedStore(os.path.join(scratch, "store"), ["k"])
+    rows.where("k = 'a'").coalesce(1).write.parquet(f"{store.path}/batch=0/attempt=a1")
+    os.remove(f"{store.path}/batch=0/attempt=a1/_SUCCESS")
+    assert store.read(spark) is None
+    store.upsert(rows, 0)
+    store.upsert(rows, 0)
+    assert sorted(map(tuple, store.read(spark).collect())) == [("a", 1), ("b", 1)]
+    assert read_committed(spark, store.path, "batch").count() == 2
+
+
+def test_offsets_seen_are_kept_as_intervals():
+    pick, none = random.Random(1), np.zeros(0, np.int64)
+    starts, ends, seen = none, none, set()
+    for _ in range(200):
+        offsets = [pick.randrange(300) for _ in range(pick.randrange(6))]
+        new, starts, ends = add_offsets(starts, ends, np.array(offsets, np.int64))
+        fresh = [o not in seen and o not in offsets[:k] for k, o in enumerate(offsets)]
+        seen.update(offsets)
+        assert new.tolist() == fresh
+        assert [o for a, b in zip(starts.tolist(), ends.tolist()) for o in range(a, b)] == sorted(seen)
+        assert (starts[1:] > ends[:-1]).all()
+    _, starts, ends = add_offsets(starts, ends, np.arange(300))
+    assert (starts.tolist(), ends.tolist()) == ([0], [300])
+
+
+def test_late_copies_and_small_state(spark, scratch):
+    """Two topic partitions in shuffled order over many batches: each record once, few rows of state."""
+    pick, inbox = random.Random(2), os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    rows = [(p, o, T0 + dt.timedelta(microseconds=7 * o + 1), None, f"v{o}") for p in (0, 1) for o in range(70_000 * p, 70_000 * p + 300)]
+    late = pick.sample(rows, 250)
+    pick.shuffle(rows)
+    for k in range(3):
+        _write_batch(spark, inbox, f"b{k}", rows[k::3] + (late if k else []))
+    spec = jobs.RunSpec(os.path.join(scratch, "job"))
+    jobs.ingest_records(record_file_stream(spark, inbox, "*.parquet", 1), spec)
+    assert sorted(map(tuple, jobs.read_output(spark, spec).collect())) == sorted(rows)
+    state = spark.read.format("statestore").load(spec.checkpoint)
+    assert state.count() == 2
+
+
+def test_preview_counts_every_batch(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    for k in range(3):
+        _write_batch(spark, inbox, f"b{k}", _text_rows(10 * k, 5 + k))
+    spec = jobs.RunSpec(os.path.join(scratch, "job"))
+    jobs.preview(record_file_stream(spark, inbox, "*.parquet", 1), spec, 2)
+    assert sorted(r.input_rows for r in jobs.read_batches(spark, spec).collect()) == [5, 6, 7]
