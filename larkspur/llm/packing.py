@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import row_blocks
+from larkspur.llm.arrays import row_blocks, text_buffer
 from larkspur.llm.bpe import default_vocabulary, encode_documents
 from larkspur.session import load_table, run_folder
 
@@ -42,38 +42,45 @@ class RoundRobin:
         rest = tokens % turn  # the ends of the queues follow after all whole turns
         self.rest = self.turns.sum() * turn + np.cumsum(rest) - rest
 
-    def due(self, queue: int, turn: np.ndarray) -> np.ndarray:
-        return (turn + 0.5) / self.shares[queue]
+    def due(self, queues: np.ndarray | int, turns: np.ndarray) -> np.ndarray:
+        return (turns + 0.5) / self.shares[queues]
 
-    def places(self, queue: int, turns: np.ndarray) -> np.ndarray:
-        """Stream position of the first token of each of a queue's turns."""
-        when = self.due(queue, turns)
+    def places(self, queues: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """Stream position of the first token of each turn, given by queue and number."""
+        when = self.due(queues, turns)
         place = turns.astype(np.int64)
         for other in np.flatnonzero(self.turns).tolist():
-            if other != queue:
-                before = np.clip(np.floor(when * self.shares[other] + 0.5).astype(np.int64), 0, self.turns[other])
-                for step in (1, -1):  # the quotient may be off by one; equal times go by queue number
-                    near = self.due(other, before - (step < 0))
-                    first = near <= when if other < queue else near < when
-                    before += step * ((first if step > 0 else ~first) & (before < self.turns[other] if step > 0 else before > 0))
-                place = place + before
-        whole = turns < self.turns[queue]
-        return np.where(whole, place * self.turn, self.rest[queue])
-
-    def cut(self, queue: int, first: int, count: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """Cuts tokens ``first`` to ``first + count`` of a queue: starts within them, stream positions."""
-        turns = np.arange(first // self.turn, (first + count - 1) // self.turn + 1)
-        starts = np.maximum(turns * self.turn, first)
-        places = self.places(queue, turns) + starts - turns * self.turn
-        ends = np.append(starts[1:], first + count)
+            before = np.clip(np.floor(when * self.shares[other] + 0.5).astype(np.int64), 0, self.turns[other])
+            for step in (1, -1):  # the quotient may be off by one; equal times go by queue number
+                near = self.due(other, before - (step < 0))
+                first = (near < when) | ((near == when) & (other < queues))
+                before += step * ((first if step > 0 else ~first) & (before < self.turns[other] if step > 0 else before > 0))
+            place += np.where(queues == other, 0, before)
+        return np.where(turns < self.turns[queues], place * self.turn, self.rest[queues])
+
+    def cut(self, queues: np.ndarray, firsts: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+        """Cuts documents of ``counts`` tokens that begin at ``firsts`` in their queues.
+
+        Returns the document, start, length and stream position of each piece. All documents of a
+        block are cut together, so the loop over the queues runs once for all of them.
+        """
+        low = firsts // self.turn
+        sizes = (firsts + counts - 1) // self.turn - low + 1
+        doc = np.repeat(np.arange(len(counts)), sizes)
+        turns = low[doc] + np.arange(len(doc)) - (np.cumsum(sizes) - sizes)[doc]
+        starts = np.maximum(turns * self.turn, firsts[doc])
+        places = self.places(queues[doc], turns) + starts - turns * self.turn
+        ends = np.minimum((turns + 1) * self.turn, (firsts + counts)[doc])
         over = np.flatnonzero(places // window != (places + ends - starts - 1) // window)
         room = window - places[over] % window  # a piece over the end of a window goes on in the next
-        starts, places = np.append(starts, starts[over] + room), np.append(places, places[over] + room)
-        order = np.argsort(starts)
-        starts, places = starts[order] - first, places[order]
+        doc, starts, places = np.append(doc, doc[over]), np.append(starts, starts[over] + room), np.append(places, places[over] + room)
+        order = np.lexsort((starts, doc))
+        doc, starts, places = doc[order], starts[order] - firsts[doc[order]], places[order]
         new = np.ones(len(starts), bool)  # pieces that follow each other in one window stay whole
-        new[1:] = (np.diff(starts) != np.diff(places)) | (places[1:] % window == 0)
-        return starts[new], places[new]
+        new[1:] = (np.diff(doc) != 0) | (np.diff(starts) != np.diff(places)) | (places[1:] % window == 0)
+        doc, starts, places = doc[new], starts[new], places[new]
+        ends = np.where(np.append(np.diff(doc) != 0, True), counts[doc], np.append(starts[1:], 0))
+        return doc, starts, ends - starts, places
 
 
 def queue_tokens(encoded: DataFrame) -> DataFrame:
@@ -91,17 +98,19 @@ def queue_tokens(encoded: DataFrame) -> DataFrame:
     return encoded.mapInArrow(place, "doc_id long, queue int, ids binary, part int, before long")
 
 
-def pack_documents(encoded: DataFrame, path: str, end_id: int, window: int = WINDOW, shares: dict[int, float] | None = None) -> DataFrame:
+def pack_documents(encoded: DataFrame, path: str, end_id: int, window: int = WINDOW, shares: dict[str, float] | None = None) -> DataFrame:
     """Pieces of documents with their window and place in it; each token is in exactly one piece.
 
     ``encoded`` has doc_id, source and ids (packed 32-bit ids); a null source is a source of its
-    own. ``path`` is a new shared folder for the queues. ``shares`` are target proportions by queue
-    number; by default they follow the tokens, so that all queues end together. Only the last
-    window is not full. An empty table gives no pieces.
+    own. ``path`` is a new shared folder for the queues. ``shares`` are target proportions by source; sources
+    without one come last. By default they follow the tokens, so that all queues end together. Only
+    the last window is not full. An empty table gives no pieces.
     """
     spark = encoded.sparkSession
     end = F.lit(int(end_id).to_bytes(4, "little"))
     queue = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()), F.lit(QUEUES)).cast("int")
+    for number, name in enumerate(shares or {}):  # a queue of its own
+        queue = F.when(F.col("source") == name, -1 - number).otherwise(queue)
     queue_tokens(encoded.select("doc_id", queue.alias("queue"), F.concat("ids", end).alias("ids"))).withColumn("n", F.octet_length("ids") / 4).write.parquet(f"{path}/queues")
     queued = spark.read.parquet(f"{path}/queues")
 
@@ -112,19 +121,17 @@ def pack_documents(encoded: DataFrame, path: str, end_id: int, window: int = WIN
 
     lengths = {r.queue: r.n for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}  # at most QUEUES rows
     numbers = {q: k for k, q in enumerate(sorted(lengths))}
-    robin = RoundRobin(np.array([lengths[q] for q in numbers], np.int64), None if shares is None else np.array([shares.get(q, 0.0) for q in numbers]))
+    robin = RoundRobin(np.array([lengths[q] for q in numbers], np.int64), None if shares is None else np.array([[*shares.values()][-1 - q] if q < 0 else 0.0 for q in numbers]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in row_blocks(whole, "ids")):
-            columns: list[list] = [[] for _ in range(7)]
-            for doc, queue, first, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "queue", "first", "ids"))):
-                count = len(ids) // 4
-                starts, places = robin.cut(numbers[queue], first, count, window)
-                ends = np.append(starts[1:], count)
-                rows = ([doc] * len(starts), starts, ends - starts, [count] * len(starts), places // window, places % window, [ids[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())])
-                for column, values in zip(columns, rows):
-                    column.extend(values)
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6], pa.binary())], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            ids, offsets = text_buffer(batch.column("ids"))
+            queues = np.array([numbers[q] for q in batch.column("queue").to_pylist()])
+            doc, starts, lengths, places = robin.cut(queues, batch.column("first").to_numpy(), np.diff(offsets) // 4, window)
+            at = offsets[doc] + 4 * starts
+            pieces = [ids[a:b].tobytes() for a, b in zip(at.tolist(), (at + 4 * lengths).tolist())]
+            columns = [pa.array(c, pa.int64()) for c in (starts, lengths, np.diff(offsets)[doc] // 4, places // window, places % window)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc)), *columns, pa.array(pieces, pa.binary())], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
     placed = queued.join(parts.drop("n"), ["part", "queue"]).select("doc_id", "queue", (F.col("base") + F.col("before")).alias("first"), "ids")
     return placed.mapInArrow(cut, PIECES)
