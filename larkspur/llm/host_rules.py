@@ -62,10 +62,10 @@ def measure_texts(documents: DataFrame, carry: list[str] | None = None) -> DataF
     ``row`` holds the columns named in ``carry``, or only ``doc_id``. A null text has no words or lines. Keeps every row.
     """
     text = F.coalesce("text", F.lit(""))
-    bare = F.regexp_replace(text, r"^[ \t-\r]+|[ \t-\r]+$", "")
+    words = F.array_remove(F.split("text", r"[ \t-\r]+"), "")  # blanks at either end leave an empty word
     row = F.struct(*(F.col(f"`{c}`") for c in carry or ["doc_id"])).alias("row")
-    texts = documents.select(row, "doc_id", "source", text.alias("text"), F.when(bare != "", F.split(bare, r"[ \t-\r]+")).otherwise(F.array().cast("array<string>")).alias("tokens"))
-    lines = F.filter(F.split("text", "\n"), lambda x: F.ltrim(F.lit(SPACE), x) != "")
+    texts = documents.select(row, "doc_id", "source", text.alias("text")).withColumn("tokens", words)
+    lines = F.filter(F.split("text", "\n"), lambda x: F.ltrim(x, F.lit(SPACE)) != "")
     texts = repeated_words(texts.withColumn("lines", lines).withColumn("runs", run_hashes(F.col("tokens"))))
     return texts.select(
         "row",

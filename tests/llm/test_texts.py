@@ -126,12 +126,26 @@ def test_language_model(documents, texts, scratch, share, monkeypatch):
 
 
 def test_host_rules(base_dir, spark, texts):
-    for r in host_rules.quality_rules(spark, base_dir).collect():
-        w = WORD.findall(texts[r.doc_id] or "")
+    signs = [*texts, "a #b\n\n \t\n\na #b\na #b \n|x| <" + " more words" * 9]
+    rows = [(k, t, "host") for k, t in enumerate(signs)]
+    found = host_rules.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for r in found:
+        text = signs[r.doc_id] or ""
+        w = WORD.findall(text)
+        lines = [x for x in text.split("\n") if WORD.search(x)]
         runs = Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4))
         repeated = {k + j for k in range(len(w) - 4) if runs[tuple(w[k : k + 5])] > 1 for j in range(5)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(w), sum(map(len, w)), len(repeated))
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
         assert r.base_failed == (len(w) < 10 or 100 * len(repeated) > 20 * len(w)) and not (r.base_failed and r.kept)
+    bad = host_rules.host_verdicts(spark.createDataFrame([(r.source, r.fails) for r in found], "source string, fails boolean")).first().bad
+    assert all(r.kept == (not r.base_failed and not (bad and r.fails)) for r in found)
+
+
+def test_long_runs_of_blanks(spark):
+    text = "a" + " " * 1_000_000 + "b" + "\n" * 1_000_000
+    row = host_rules.measure_texts(spark.createDataFrame([(1, text, "x")], "doc_id long, text string, source string")).first()
+    assert (row.n_words, row.n_lines) == (2, 1)
 
 
 def test_bad_hosts_are_judged_by_their_shrunk_share(spark):
@@ -175,8 +189,14 @@ def test_neighbours(spark):
     random_rows[7] = random_rows[8] = random_rows[9]  # ties
     rows = [(k, r.tolist()) for k, r in enumerate(random_rows)] + [(700, None), (720, [0.0] * 32), (740, [math.nan] * 32), (760, [None] * 32), (780, [])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = vectors.nearest(table, table.where("vec_id % 20 = 0")).collect()
+    found = vectors.nearest(table.repartition(3), table.where("vec_id % 20 = 0")).collect()
     near = {(r.query_id, r.vec_id) for r in found}
+    own = {}
+    for r in found:
+        assert r.score == pytest.approx(random_rows[r.query_id] @ random_rows[r.vec_id], abs=1e-12)
+        own.setdefault(r.query_id, []).append(r)
+    for rows in own.values():
+        assert [r.rank for r in sorted(rows, key=lambda r: (-r.score, r.vec_id))] == list(range(1, 21))
     exact = set()
     for q in range(0, 600, 20):
         score = random_rows @ random_rows[q]

@@ -88,13 +88,24 @@ def test_packing_places_every_token_once(spark, base_dir, tokenizer):
 def test_windows_keep_the_mixture():
     tokens = np.array([300_000, 100_000, 100_000])
     robin = RoundRobin(tokens)
-    places = [robin.places(q, np.arange(n // robin.turn)) // 2048 for q, n in enumerate(tokens)]
+    places = [robin.places(np.full(n // robin.turn, q), np.arange(n // robin.turn)) // 2048 for q, n in enumerate(tokens)]
     held = np.stack([np.bincount(p, minlength=240)[:240] for p in places]) * robin.turn
     assert (held.sum(axis=0) == 2048).all()
     owed = np.cumsum(held - 2048 * tokens[:, None] / tokens.sum(), axis=1)
     assert abs(owed).max() <= 2 * robin.turn
 
 
+def test_shares_go_by_source_name(spark, scratch):
+    ids = np.arange(2048, dtype="<u4").tobytes()
+    rows = [(k, ("a", "b", None)[k % 3], ids) for k in range(90)]
+    encoded = spark.createDataFrame(rows, "doc_id long, source string, ids binary")
+    pieces = pack_documents(encoded, f"{scratch}/q", 1, shares={"b": 3, "a": 1}).collect()
+    assert sum(r.length for r in pieces) == 90 * 2049
+    early = [r for r in pieces if r.sequence_id < 30]
+    held = [sum(r.length for r in early if r.doc_id % 3 == s) / (30 * 2048) for s in range(3)]
+    assert held == pytest.approx([0.25, 0.75, 0], abs=0.01)
+
+
 def test_empty_table(spark, scratch, vocabulary):
     none = spark.createDataFrame([], "doc_id long, source string, text string")
     assert pack_documents(encode_documents(none, vocabulary), f"{scratch}/q", 1).count() == 0
