@@ -16,7 +16,10 @@ from larkspur.llm.near_copies import near_copy_groups
 from larkspur.llm.packing import packed_pieces
 from larkspur.llm.quality import ACCEPT, fit_network, score_texts
 from larkspur.llm.repeats import remove_repeats
-from larkspur.session import load_table, run_folder
+from larkspur.session import load_table, run_folder, write_and_read
+
+#: Bytes of a passage that is cut where it stands elsewhere too: about 50 words of four letters.
+PASSAGE = 250
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +34,13 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-copies, once.
+    """Keeps one document of each group of near-copies.
 
-    Documents with a null id belong to no group and stay.
+    Rows get numbers of their own for this, so null and repeated ids do no harm.
     """
-    first = near_copy_groups(docs).where("component_id = doc_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = write_and_read(docs.withColumn("_row", F.monotonically_increasing_id()), run_folder(spark, "corpus_rows"))
+    groups = near_copy_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return rows.join(groups.where("component_id = doc_id").select(F.col("doc_id").alias("_row")), "_row").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character of which a cut took some bytes goes as a whole.
     """
-    cleaned = remove_repeats(docs)
+    cleaned = remove_repeats(docs, PASSAGE)
     left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     cleaned = cleaned.withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
     cleaned = cleaned.where((F.col("n_removed") == 0) | (F.col("text") != ""))
