@@ -12,8 +12,6 @@ from larkspur.plans.geo import _IP_NUM
 from larkspur.plans.logs import PARSE_ACCESS_RECORDS_SQL, parse_access_records
 from larkspur.session import load_table
 
-VIEW = ["view_ts", "byte_offset", "source", "request"]
-
 
 def last_page_before_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every order with the last page that its address requested before it, or at the same time.
