@@ -1,4 +1,4 @@
-"""IPv4 address text to its 32-bit number."""
+"""IPv4 address text to its 32-bit number and back."""
 
 from __future__ import annotations
 
@@ -28,3 +28,8 @@ def ip_number(ip: Column) -> Column:
     a, b, c, d = _octets(ip)
     valid = ip.rlike(DOTTED_QUAD) & (F.greatest(a, b, c, d) <= 255)
     return F.when(valid, a * 16777216 + b * 65536 + c * 256 + d)
+
+
+def ip_text(number: Column) -> Column:
+    """The dotted address of a 32-bit number, without leading zeros."""
+    return F.concat_ws(".", *((F.shiftright(number, bits) % 256).cast("string") for bits in (24, 16, 8, 0)))

@@ -45,6 +45,11 @@ def running_max(df: DataFrame, key: Sequence[str], order: Sequence[str], value:
     return _running(df, key, order, value, name, F.max, F.greatest)
 
 
+def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value``, which must not be NULL, over the rows of the same ``key`` up to each row in ``order``."""
+    return _running(df, key, order, value, name, F.sum, lambda own, handed: own + F.coalesce(handed, F.lit(0)))
+
+
 def running_count(df: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's place, from 1, among the rows of the same ``key`` in ``order``."""
-    return _running(df, key, order, F.lit(1).cast("bigint"), name, F.sum, lambda own, handed: own + F.coalesce(handed, F.lit(0)))
+    return running_sum(df, key, order, F.lit(1).cast("bigint"), name)

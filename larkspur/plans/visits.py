@@ -6,7 +6,7 @@ the first label of the host and the teacher the last path segment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.urls import url_host, url_subject, url_teacher
@@ -14,6 +14,7 @@ from larkspur.operators.aggregates import collect_by_key
 from larkspur.operators.frequent import heavy_hitters
 from larkspur.operators.layout import with_bucket, write_by_category
 from larkspur.operators.ranking import top_n_per_group, with_position
+from larkspur.operators.running import running_count
 from larkspur.operators.sampling import keyed_sample
 from larkspur.session import load_table, run_folder, write_and_read
 
@@ -126,6 +127,24 @@ def hourly_subject_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed.where(F.col("subject").isNotNull()).groupBy("hour", "subject").agg(F.count(F.lit(1)).alias("visits"))
 
 
+def weekly_teacher_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each week's ranking of teachers within their subject, with the places won or lost since the week before.
+
+    ``rank_change`` is NULL when the teacher had no visits in the subject in
+    the week before.
+    """
+    visits = _visits(spark, base_dir)
+    day = F.floor(F.unix_seconds("ts") / 86400)
+    monday = F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))  # day 0 was a Thursday
+    counts = visits.select(monday.alias("week"), url_subject(F.col("url")).alias("subject"), url_teacher(F.col("url")).alias("teacher")).where(
+        F.col("subject").isNotNull()
+    ).groupBy("week", "subject", "teacher").agg(F.count(F.lit(1)).alias("visits"), (-F.count(F.lit(1))).alias("order"))
+    ranked = running_count(counts, ["week", "subject"], ["order", "teacher"], "rank").withColumn("rank", F.col("rank").cast("int"))
+    earlier = Window.partitionBy("subject", "teacher").orderBy("week")
+    last_week = F.lag("week").over(earlier) == F.date_sub("week", 7)
+    return ranked.select("week", "subject", "teacher", "visits", "rank", F.when(last_week, F.lag("rank").over(earlier) - F.col("rank")).alias("rank_change"))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 _PARTS = """v AS (
@@ -163,3 +182,10 @@ FROM p WHERE subject IS NOT NULL GROUP BY 1, 2"""
 APPROX_TOP_TEACHERS_SQL = f"""WITH {_PARTS}
 SELECT teacher, count(*)::BIGINT AS visits FROM p WHERE url IS NOT NULL GROUP BY teacher
 ORDER BY visits DESC, teacher LIMIT 10"""
+
+WEEKLY_TEACHER_TRENDS_SQL = f"""WITH {_PARTS},
+c AS (SELECT date_trunc('week', ts AT TIME ZONE 'UTC')::DATE AS week, subject, teacher, count(*) AS visits
+      FROM p WHERE subject IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, (row_number() OVER (PARTITION BY week, subject ORDER BY visits DESC, teacher))::INTEGER AS rank FROM c)
+SELECT r.*, before.rank - r.rank AS rank_change
+FROM r LEFT JOIN r AS before ON before.week = r.week - 7 AND before.subject = r.subject AND before.teacher = r.teacher"""
