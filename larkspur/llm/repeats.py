@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import prefix_hashes, row_blocks, span_hashes, text_buffer
+from larkspur.llm.arrays import prefix_hashes, row_blocks, small_batches, span_hashes, text_buffer
 from larkspur.session import load_table, run_folder
 
 LENGTH = 400
@@ -29,9 +29,6 @@ ANCHOR = 32
 PART_BYTES = 8 << 20
 #: Text bytes that are cut into segments at once.
 CUT_BYTES = 1 << 19
-#: Bytes of texts that Spark hands to a Python worker at once. Both sides hold a copy.
-BATCH_BYTES = 4 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Segments of one anchor that an index takes; the strings of more frequent anchors are counted by hash.
 INDEXED = 6_000
 #: Bytes of segments in one index; building it takes about sixty times as much memory.
@@ -240,15 +237,11 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.xxhash64(text, F.octet_length(text)).alias("key"), F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text.alias("text"))
     parts = max(8, -(-(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
-    former = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
-    try:
+    with small_batches(spark):
         sort_segments(texts, parts, length).write.parquet(f"{folder}/segments")
         found = spark.read.parquet(f"{folder}/segments")
         spans = found.where("kind = 0").select("key", "start", "end").unionByName(compare_segments(texts, found.where("kind > 0"), length)).distinct()
         spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")).write.parquet(f"{folder}/spans")
-    finally:
-        spark.conf.set(BATCH_SETTING, former)
     marked = documents.withColumn("_key", F.xxhash64(text, F.octet_length(text))).join(spark.read.parquet(f"{folder}/spans").withColumnRenamed("key", "_key"), "_key", "left")
     merged = F.aggregate(
         "spans",

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import row_blocks, text_buffer
+from larkspur.llm.arrays import row_blocks, small_batches, text_buffer
 from larkspur.llm.bpe import Vocabulary, default_vocabulary
 from larkspur.session import load_table, run_folder
 
@@ -63,7 +63,8 @@ def write_token_table(documents: DataFrame, vocabulary: Vocabulary, end_id: int,
                 block += 1
 
     rows = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    rows.mapInArrow(encode, BLOCK).write.parquet(path)
+    with small_batches(documents.sparkSession):
+        rows.mapInArrow(encode, BLOCK).write.parquet(path)
 
 
 def block_starts(blocks: DataFrame) -> DataFrame:
