@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import LOWER, mix, one_row, prefix_hashes, row_blocks, span_hashes, text_buffer, word_spans
+from larkspur.llm.arrays import LOWER, mix, one_row, prefix_hashes, row_blocks, small_batches, span_hashes, text_buffer, word_spans
 from larkspur.session import load_table, run_folder
 
 #: Words with at least 1 / SHARE of all tokens are frequent; there cannot be more than SHARE of them.
@@ -35,7 +35,7 @@ IDS = np.uint64(1 << 20)
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 #: Text bytes whose tokens make up one partition of a table.
-PART_BYTES = 24 << 20
+PART_BYTES = 12 << 20
 
 PACKED = "part long, keys binary, counts binary"
 PAIRS = "part long, first binary, second binary, counts binary"
@@ -445,6 +445,7 @@ def corpus_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     documents, path = load_table(spark, base_dir, "documents").select("doc_id", "text"), run_folder(spark, "language_model")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(8, -(-size // PART_BYTES))
-    model = train(documents.where(~held_out()), path, parts)
+    with small_batches(spark):
+        model = train(documents.where(~held_out()), path, parts)
     scored = score(documents, model, path, parts)
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(True)).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
