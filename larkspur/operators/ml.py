@@ -20,9 +20,9 @@ def with_vector(df: DataFrame, col: str = "features", out: str = "fv") -> DataFr
     return df.withColumn(out, array_to_vector(F.col(col)))
 
 
-def naive_bayes_scores(train: DataFrame, label: str = "label", col: str = "features", d: int = 10,
-                       smoothing: float = 1.0):
-    """Fit multinomial naive Bayes in closed form; returns a function scoring a DataFrame.
+def naive_bayes_model(train: DataFrame, label: str = "label", col: str = "features", d: int = 10,
+                      smoothing: float = 1.0) -> list[tuple[float, float, list[float]]]:
+    """Fit multinomial naive Bayes in closed form: (label, prior, theta) of each class, by label.
 
     prior(c) = log(n_c / n); theta(c, j) = log((S_cj + smoothing) / (S_c + d * smoothing)).
     The fit is one grouped aggregate; its result (classes x d numbers) is the
@@ -41,10 +41,15 @@ def naive_bayes_scores(train: DataFrame, label: str = "label", col: str = "featu
         total = sum(sums)
         model.append((float(r[label]), math.log(r["n_c"] / n),
                       [math.log((s + smoothing) / (total + d * smoothing)) for s in sums]))
+    return model
+
+
+def naive_bayes_scorer(model: list[tuple[float, float, list[float]]], col: str = "features"):
+    """A function that adds the likeliest class under ``naive_bayes_model`` to a DataFrame."""
 
     def score(df: DataFrame, out: str = "prediction") -> DataFrame:
         scores = [
-            F.lit(prior) + sum((F.get(col, j) * F.lit(theta[j]) for j in range(d)), F.lit(0.0))
+            F.lit(prior) + sum((F.get(col, j) * F.lit(t) for j, t in enumerate(theta)), F.lit(0.0))
             for _, prior, theta in model
         ]
         labels = F.array(*[F.lit(c) for c, _, _ in model])
@@ -56,6 +61,12 @@ def naive_bayes_scores(train: DataFrame, label: str = "label", col: str = "featu
     return score
 
 
+def naive_bayes_scores(train: DataFrame, label: str = "label", col: str = "features", d: int = 10,
+                       smoothing: float = 1.0):
+    """Fit naive Bayes; returns a function scoring a DataFrame."""
+    return naive_bayes_scorer(naive_bayes_model(train, label, col, d, smoothing), col)
+
+
 def deterministic_split(df: DataFrame, key: str, train_residues: Sequence[int] = (0, 1, 2), modulus: int = 5):
     """(train, test): rows with key mod ``modulus`` in ``train_residues`` train, the rest test."""
     cond = F.pmod(F.col(key), F.lit(modulus)).isin(list(train_residues))
@@ -117,6 +128,8 @@ __all__ = [
     "make_cluster_table",
     "make_count_table",
     "make_linear_table",
+    "naive_bayes_model",
+    "naive_bayes_scorer",
     "naive_bayes_scores",
     "vector_to_array",
     "with_vector",

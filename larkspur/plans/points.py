@@ -155,12 +155,23 @@ def naive_bayes_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return ml.classification_accuracy(naive_bayes_classify(spark, base_dir))
 
 
+def linear_svm(max_iter: int = 100) -> LinearSVC:
+    return LinearSVC(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=0.01, fitIntercept=False, standardization=False)
+
+
+def decision_tree() -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(featuresCol="fv", labelCol="label", impurity="entropy", maxDepth=5, maxBins=32, seed=5)
+
+
+def logistic_regression() -> LogisticRegression:
+    return LogisticRegression(featuresCol="fv", labelCol="label", family="binomial", fitIntercept=False, regParam=0.0, maxIter=500, tol=1e-12)
+
+
 def linear_svm_classify(spark: SparkSession, base_dir: str, max_iter: int = 100) -> DataFrame:
     """Linear SVM (hinge loss, L2 0.01, no intercept): margin and prediction per test point."""
     train, test = _train_test(spark, base_dir)
     train = ml.with_vector(train).cache()
-    model = LinearSVC(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=0.01,
-                      fitIntercept=False, standardization=False).fit(train)
+    model = linear_svm(max_iter).fit(train)
     train.unpersist()
     out = model.transform(ml.with_vector(test))
     raw = F.get(ml.vector_to_array("rawPrediction"), 1)
@@ -171,8 +182,7 @@ def decision_tree_classify(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decision tree (entropy, depth 5, 32 bins) predictions for the test points."""
     train, test = _train_test(spark, base_dir)
     train = ml.with_vector(train).cache()
-    model = DecisionTreeClassifier(featuresCol="fv", labelCol="label", impurity="entropy", maxDepth=5,
-                                   maxBins=32, seed=5).fit(train)
+    model = decision_tree().fit(train)
     train.unpersist()
     return model.transform(ml.with_vector(test)).select("point_id", "label", F.col("prediction").cast("double"))
 
@@ -181,8 +191,7 @@ def logistic_regression_classify(spark: SparkSession, base_dir: str) -> DataFram
     """Unregularised binomial logistic regression without intercept, fitted to convergence."""
     train, test = _train_test(spark, base_dir)
     train = ml.with_vector(train).cache()
-    model = LogisticRegression(featuresCol="fv", labelCol="label", family="binomial", fitIntercept=False,
-                               regParam=0.0, maxIter=500, tol=1e-12).fit(train)
+    model = logistic_regression().fit(train)
     train.unpersist()
     out = model.transform(ml.with_vector(test))
     p = F.get(ml.vector_to_array("probability"), 1)
