@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,11 +60,15 @@ def compare_classifiers(points: DataFrame, model_dir: str) -> DataFrame:
         return points.sparkSession.createDataFrame([], "model STRING, cv_accuracy DOUBLE, test_accuracy DOUBLE, chosen BOOLEAN")
     found, savers = [], {}
     for name in sorted([BAYES, *ESTIMATORS]):
-        hits = 0
-        for k in sizes if len(sizes) > 1 else ():
-            predict, _ = fit(name, train.where(fold != k))
-            hits += predict(train.where(fold == k)).agg(right).first()[0]
-        predict, savers[name] = fit(name, train)
+
+        @inheritable_thread_target(points.sparkSession)
+        def hits_in(k: int) -> int:
+            return fit(name, train.where(fold != k))[0](train.where(fold == k)).agg(right).first()[0]
+
+        with ThreadPool(3) as pool:  # small jobs leave most of a cluster idle
+            counted = pool.map_async(hits_in, sizes if len(sizes) > 1 else [])
+            predict, savers[name] = fit(name, train)
+            hits = sum(counted.get())
         tested = predict(test).agg(right, F.count(F.lit(1))).first()
         found.append((name, hits / sum(sizes.values()), tested[0] / tested[1] if tested[1] else None))
     best = max(found, key=lambda r: r[1])[0]  # the first of equals
