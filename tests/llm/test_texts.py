@@ -69,6 +69,16 @@ def test_near_copy_groups(documents, texts, monkeypatch):
     assert [tuple(r) for r in found] == [(k, len(s), group[k]) for k, s in enumerate(sets)]
 
 
+def test_counters_of_rare_grams_grow_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "LEAST_BITS", 16)
+    grams = np.random.default_rng(5).integers(0, 2**64, (64, 1 << 15), dtype=np.uint64)
+    grams[:, 0] = 7  # in every text
+    table = near_copies.gram_frequencies(spark.createDataFrame([(bytearray(g.tobytes()),) for g in grams], "grams binary"))
+    assert len(table) * near_copies.GRAMS_PER_COUNTER >= grams.size
+    bits = len(table).bit_length() - 1
+    assert (table == np.minimum(np.bincount((grams.ravel() >> np.uint64(64 - bits)).astype(int), minlength=len(table)), 255)).all()
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(99, 98), (50, 50)], "a long, b long")
     assert dict(connected_components(edges).collect()) == {**{k: 0 for k in range(41)}, 98: 98, 99: 98}
