@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.arrays import LOWER, mix, one_row, prefix_hashes, row_blocks, small_batches, span_hashes, text_buffer, word_spans
-from larkspur.session import load_table, run_folder
+from larkspur.session import load_table, run_folder, write_and_read
 
 #: Words with at least 1 / SHARE of all tokens are frequent; there cannot be more than SHARE of them.
 SHARE = 60_000
@@ -384,7 +384,7 @@ def score(documents: DataFrame, model: Model, path: str, parts: int) -> DataFram
         # A first word that was never seen has no total and leaves all to the second.
         counts, totals, backoff = np.append(counts, 0), np.append(totals, 0), np.append(backoff, 0)
         total_logs = np.append(total_logs, 0) if len(firsts) else np.zeros(1)
-        out = []
+        out, unseen = [], []
         for block, first, second, rows in zip(*(asked.column(c) for c in ("block", "first", "second", "rows"))):
             block, first, second, rows = block.as_py(), from_planes(first), from_planes(second), np.frombuffer(rows.as_buffer(), np.int32)
             frequent, at = first < IDS, find(firsts, first)
@@ -398,9 +398,12 @@ def score(documents: DataFrame, model: Model, path: str, parts: int) -> DataFram
             own = np.where(frequent, 0, totals[at])
             out.append(sums(part, block, rows, own > 0, np.log10(own + 1.0), logs))
             left = np.flatnonzero(~seen & ~known)
-            places = part_of(second[left], parts)
-            for p, chosen in dealt(places, np.argsort(places, kind="stable"), parts):
-                out.append(message(p, block, b"", planes(second[left[chosen]]), rows[left[chosen]].tobytes()))
+            unseen.append((np.full(len(left), block), second[left], rows[left]))
+        # All blocks together: one message for each partition, not one for each block and partition.
+        blocks, second, rows = (np.concatenate(x) for x in zip(*unseen))
+        places = part_of(second, parts)
+        for p, chosen in dealt(places, np.argsort(places, kind="stable"), parts):
+            out.append(message(p, 0, planes(blocks[chosen]), planes(second[chosen]), rows[chosen].tobytes()))
         return pa.Table.from_batches(out)
 
     def look_up_alone(asked: pa.Table, table: pa.Table) -> pa.Table:
@@ -409,11 +412,11 @@ def score(documents: DataFrame, model: Model, path: str, parts: int) -> DataFram
         m, part = shared.value, asked.column("part")[0].as_py()
         names = joined(table.column("keys"), np.uint64) if table.num_rows else np.zeros(0, np.uint64)
         counts = np.append(joined(table.column("counts"), np.int64) if table.num_rows else np.zeros(0, np.int64), 0)
-        out = []
-        for block, second, rows in zip(*(asked.column(c) for c in ("block", "second", "rows"))):
-            logs = np.log10((counts[find(names, from_planes(second))] + 1) / m.size)
-            out.append(sums(part, block.as_py(), np.frombuffer(rows.as_buffer(), np.int32), 0 * logs, 0 * logs, logs))
-        return pa.Table.from_batches(out)
+        blocks, rows = joined(asked.column("first")).view(np.int64), joined(asked.column("rows"), np.int32)
+        logs = np.log10((counts[find(names, joined(asked.column("second")))] + 1) / m.size)
+        order = np.argsort(blocks, kind="stable")
+        own = np.split(order, starts_of(blocks[order])[1:])
+        return pa.Table.from_batches([sums(part, int(blocks[k[0]]), rows[k], 0 * logs[k], 0 * logs[k], logs[k]) for k in own])
 
     def gather(group: pa.Table) -> pa.Table:
         heads = [k.as_buffer() for k in group.column("first")]
@@ -447,5 +450,5 @@ def corpus_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = max(8, -(-size // PART_BYTES))
     with small_batches(spark):
         model = train(documents.where(~held_out()), path, parts)
-    scored = score(documents, model, path, parts)
+        scored = write_and_read(score(documents, model, path, parts), f"{path}/scores")
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(True)).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
