@@ -50,3 +50,10 @@ def test_stages(spark, base_dir):
 def test_run(spark, base_dir):
     pieces = pipeline.run(spark, base_dir).collect()
     assert len({r.doc_id for r in pieces}) > 110 and all(r.offset + r.length <= 2048 for r in pieces)
+
+
+@pytest.mark.parametrize("stage", [pipeline.keep_by_rules, pipeline.keep_one_of_near_copies])
+def test_texts_stay_where_they_are(spark, base_dir, stage):
+    """The few hosts or copies to drop come to the texts, so these are not written once more by a shuffle."""
+    plan = stage(spark, load_table(spark, base_dir, "documents"), base_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
