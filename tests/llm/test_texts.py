@@ -100,6 +100,12 @@ def test_repeated_passages(documents, texts, indexed, monkeypatch):
         assert found[k].key == "clash"
 
 
+def test_segments_spread_over_all_parts():
+    data = np.random.default_rng(5).integers(97, 123, 1 << 19, dtype=np.uint8)
+    anchors = repeats.segments(data, np.array([0, len(data)]))["anchor"]
+    assert np.bincount(repeats.anchor_parts(anchors, 8), minlength=8).max() < len(anchors) / 4
+
+
 @pytest.mark.parametrize("share", [60_000, 50, 1])
 def test_language_model(documents, texts, scratch, share, monkeypatch):
     monkeypatch.setattr(language_model, "SHARE", share)  # how many words are frequent changes no result
