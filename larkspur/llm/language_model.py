@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.arrays import LOWER, mix, one_row, prefix_hashes, row_blocks, small_batches, span_hashes, text_buffer, word_spans
-from larkspur.session import load_table, run_folder, write_and_read
+from larkspur.session import load_table, run_folder, short_lived_shuffles, write_and_read
 
 #: Words with at least 1 / SHARE of all tokens are frequent; there cannot be more than SHARE of them.
 SHARE = 60_000
@@ -36,6 +37,8 @@ IDS = np.uint64(1 << 20)
 DISCOUNTED = 5
 #: Text bytes whose tokens make up one partition of a table.
 PART_BYTES = 12 << 20
+#: Texts are scored in so many rounds, one after the other, so that the pairs under way take less disk.
+ROUNDS = 3
 
 PACKED = "part long, keys binary, counts binary"
 PAIRS = "part long, first binary, second binary, counts binary"
@@ -448,7 +451,9 @@ def corpus_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     documents, path = load_table(spark, base_dir, "documents").select("doc_id", "text"), run_folder(spark, "language_model")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(8, -(-size // PART_BYTES))
-    with small_batches(spark):
+    with small_batches(spark), short_lived_shuffles(spark):
         model = train(documents.where(~held_out()), path, parts)
-        scored = write_and_read(score(documents, model, path, parts), f"{path}/scores")
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))
+        rounds = [write_and_read(score(documents.where(turn == r), model, path, parts), f"{path}/scores/{r}") for r in range(ROUNDS)]
+    scored = reduce(DataFrame.unionByName, rounds)
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(True)).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -106,6 +106,21 @@ def test_segments_spread_over_all_parts():
     assert np.bincount(repeats.anchor_parts(anchors, 8), minlength=8).max() < len(anchors) / 4
 
 
+def test_scoring_leaves_no_shuffle_files_and_goes_in_rounds(spark, documents, scratch, monkeypatch):
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    key, held, whole = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], language_model.score
+
+    def score(texts, *args):
+        held.append((spark.conf.get(key), texts.count()))
+        return whole(texts, *args)
+
+    monkeypatch.setattr(language_model, "score", score)
+    former = spark.conf.get(key, None)
+    assert language_model.corpus_scores(spark, scratch).count() == documents.count()
+    assert {h[0] for h in held} == {"true"} and max(h[1] for h in held) < documents.count() == sum(h[1] for h in held)
+    assert spark.conf.get(key, None) == former
+
+
 @pytest.mark.parametrize("share", [60_000, 50, 1])
 def test_language_model(documents, texts, scratch, share, monkeypatch):
     monkeypatch.setattr(language_model, "SHARE", share)  # how many words are frequent changes no result
