@@ -5,9 +5,11 @@ import math
 import random
 import re
 import textwrap
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +108,21 @@ def test_segments_spread_over_all_parts():
     assert np.bincount(repeats.anchor_parts(anchors, 8), minlength=8).max() < len(anchors) / 4
 
 
+def peak_bytes(work, *args) -> int:
+    tracemalloc.start()
+    work(*args)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_memory_for_grams_does_not_follow_the_block():
+    texts = ["word " * 4000] * 100
+    block = pa.RecordBatch.from_pydict({"text": texts})
+    near_copies.text_grams(block, 5)  # tables of powers are made once
+    assert peak_bytes(near_copies.text_grams, block, 5) < 2 * peak_bytes(near_copies.text_grams, block.slice(0, 25), 5)
+
+
 def test_scoring_leaves_no_shuffle_files_and_goes_in_rounds(spark, documents, scratch, monkeypatch):
     documents.write.parquet(f"{scratch}/documents.parquet")
     key, held, whole = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], language_model.score
