@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from larkspur.llm.arrays import prefix_hashes, row_blocks, span_hashes, text_buffer
+from larkspur.llm.arrays import frugal, prefix_hashes, row_blocks, span_hashes, text_buffer
 from larkspur.llm.split import piece_starts
 from larkspur.session import load_table
 
@@ -215,7 +215,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ids = pa.array(shared.value.encoder.encode_texts(*text_buffer(part.column("text"))), pa.binary())
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), ids], [*(f.name for f in kept), "ids"])
 
-    return documents.mapInArrow(encode, StructType([*kept, StructField("ids", BinaryType())]))
+    return documents.mapInArrow(frugal(encode), StructType([*kept, StructField("ids", BinaryType())]))
 
 
 def digest_round_trip(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

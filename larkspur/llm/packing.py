@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import row_blocks, text_buffer
+from larkspur.llm.arrays import frugal, row_blocks, small_batches, text_buffer
 from larkspur.llm.bpe import default_vocabulary, encode_documents
 from larkspur.session import load_table, run_folder
 
@@ -95,7 +95,7 @@ def queue_tokens(encoded: DataFrame) -> DataFrame:
                 held[queue] = before[-1] + len(ids.as_buffer()) // 4
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([part] * len(before), pa.int32()), pa.array(before, pa.int64())], [*batch.schema.names, "part", "before"])
 
-    return encoded.mapInArrow(place, "doc_id long, queue int, ids binary, part int, before long")
+    return encoded.mapInArrow(frugal(place), "doc_id long, queue int, ids binary, part int, before long")
 
 
 def pack_documents(encoded: DataFrame, path: str, end_id: int, window: int = WINDOW, shares: dict[str, float] | None = None) -> DataFrame:
@@ -111,7 +111,9 @@ def pack_documents(encoded: DataFrame, path: str, end_id: int, window: int = WIN
     queue = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()), F.lit(QUEUES)).cast("int")
     for number, name in enumerate(shares or {}):  # a queue of its own
         queue = F.when(F.col("source") == name, -1 - number).otherwise(queue)
-    queue_tokens(encoded.select("doc_id", queue.alias("queue"), F.concat("ids", end).alias("ids"))).withColumn("n", F.octet_length("ids") / 4).write.parquet(f"{path}/queues")
+    queued = queue_tokens(encoded.select("doc_id", queue.alias("queue"), F.concat("ids", end).alias("ids"))).withColumn("n", F.octet_length("ids") / 4)
+    with small_batches(spark):
+        queued.write.parquet(f"{path}/queues")
     queued = spark.read.parquet(f"{path}/queues")
 
     parts = queued.groupBy("part", "queue").agg(F.sum("n").cast("long").alias("n"))
@@ -134,7 +136,7 @@ def pack_documents(encoded: DataFrame, path: str, end_id: int, window: int = WIN
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc)), *columns, pa.array(pieces, pa.binary())], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
     placed = queued.join(parts.drop("n"), ["part", "queue"]).select("doc_id", "queue", (F.col("base") + F.col("before")).alias("first"), "ids")
-    return placed.mapInArrow(cut, PIECES)
+    return placed.mapInArrow(frugal(cut), PIECES)
 
 
 def packed_pieces(spark: SparkSession, documents: DataFrame, end_id: int = 1, tokenizer_dir: str | None = None) -> DataFrame:

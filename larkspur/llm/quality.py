@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from larkspur.llm.arrays import row_blocks, text_buffer
+from larkspur.llm.arrays import frugal, row_blocks, text_buffer
 from larkspur.session import load_table
 
 CHUNK, OVERLAP = 512, 32
@@ -141,7 +141,7 @@ def score_texts(documents: DataFrame, network: ByteNetwork) -> DataFrame:
                 scores = shared.value.score(*text_buffer(part.column("text")))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], [*part.schema.names, "quality_score"])
 
-    return documents.mapInArrow(score, StructType([*documents.schema.fields, StructField("quality_score", DoubleType())]))
+    return documents.mapInArrow(frugal(score), StructType([*documents.schema.fields, StructField("quality_score", DoubleType())]))
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.llm import host_rules, language_model, licenses, near_copies, quality, repeats, vectors
+from larkspur.llm import arrays, host_rules, language_model, licenses, near_copies, quality, repeats, vectors
 from larkspur.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -123,6 +123,28 @@ def test_memory_for_grams_does_not_follow_the_block():
     assert peak_bytes(near_copies.text_grams, block, 5) < 2 * peak_bytes(near_copies.text_grams, block.slice(0, 25), 5)
 
 
+def test_steps_return_the_memory_they_freed():
+    """An idle worker does not hold what its last step took, even with something still in use at the end of it."""
+    held = []
+
+    def step(batches):
+        for batch in batches:
+            work = [np.ones(12_000) for _ in range(2_000)]  # 190 MB in pieces
+            held.append(np.ones(12_000))
+            del work
+            yield batch
+
+    def used():
+        with open("/proc/self/status") as lines:
+            return next(int(x.split()[1]) // 1024 for x in lines if x.startswith("RssAnon"))
+
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2]})
+    arrays.return_memory()
+    before = used()
+    assert list(arrays.frugal(step)(iter([batch, batch]))) == [batch, batch]
+    assert used() - before < 60
+
+
 def test_scoring_leaves_no_shuffle_files_and_goes_in_rounds(spark, documents, scratch, monkeypatch):
     documents.write.parquet(f"{scratch}/documents.parquet")
     key, held, whole = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], language_model.score
