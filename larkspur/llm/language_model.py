@@ -1,12 +1,12 @@
 """A word-pair language model with Katz backoff, trained on and applied to a whole corpus.
 
 Every word and every pair of words has a count of its own. Counts live in tables that are
-partitioned by hash. Pairs stand with their first word, so its total and backoff weight are found
-in the same partition. Only the pairs of frequent first words, those that make up more than a fixed
-share of all tokens, are spread by their own hash; there are so few such words that every task
-knows their weights. No partition gets a large part of the corpus. Scoring sends each text's pairs
-to their partitions and brings back sums per text; pairs that were never seen go on to the partition
-with the count of their second word.
+partitioned by hash and stored in buckets, so only what looks them up is shuffled. Pairs stand with
+their first word, so its total and backoff weight are found in the same partition. Only the pairs of
+frequent first words, those that make up more than a fixed share of all tokens, are spread by their
+own hash; there are so few such words that every task knows their weights. No partition gets a large
+part of the corpus. Scoring sends each text's pairs to their partitions and brings back sums per
+text; pairs that were never seen go on to the partition with the count of their second word.
 
 The model: a seen pair has its Good-Turing discounted share of its first word's count. The rest of a
 first word's probability goes to the words not seen after it, in proportion to their own frequency.
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.arrays import LOWER, mix, one_row, prefix_hashes, row_blocks, small_batches, span_hashes, text_buffer, word_spans
-from larkspur.session import load_table, run_folder, short_lived_shuffles, write_and_read
+from larkspur.session import load_table, read_buckets, run_folder, short_lived_shuffles, write_and_read, write_buckets
 
 #: Words with at least 1 / SHARE of all tokens are frequent; there cannot be more than SHARE of them.
 SHARE = 60_000
@@ -125,8 +125,7 @@ def count_words(texts: DataFrame, parts: int, path: str) -> DataFrame:
         first = starts_of(keys)
         return pa.Table.from_batches([one_row(part=group.column("part")[0].as_py(), keys=keys[first].tobytes(), counts=np.add.reduceat(counts, first).tobytes())])
 
-    texts.select("text").mapInArrow(count, PACKED).groupBy("part").applyInArrow(add, PACKED).write.parquet(path)
-    return texts.sparkSession.read.schema(PACKED).parquet(path)
+    return write_buckets(texts.select("text").mapInArrow(count, PACKED).groupBy("part").applyInArrow(add, PACKED), path, PACKED, "part", parts)
 
 
 def count_pairs(texts: DataFrame, model: Model, parts: int, path: str) -> DataFrame:
@@ -149,8 +148,7 @@ def count_pairs(texts: DataFrame, model: Model, parts: int, path: str) -> DataFr
         own = np.union1d(starts_of(first), starts_of(second))
         return pa.table({"part": group.column("part")[:1], "first": [planes(first[own])], "second": [planes(second[own])], "counts": [np.add.reduceat(counts, own).tobytes()]})
 
-    texts.select("text").mapInArrow(count, PAIRS).groupBy("part").applyInArrow(add, PAIRS).write.parquet(path)
-    return texts.sparkSession.read.schema(PAIRS).parquet(path)
+    return write_buckets(texts.select("text").mapInArrow(count, PAIRS).groupBy("part").applyInArrow(add, PAIRS), path, PAIRS, "part", parts)
 
 
 def table_rows(table: DataFrame, least: float = 0) -> DataFrame:
@@ -242,7 +240,10 @@ class Model:
 
 
 def first_words(pairs: DataFrame, words: DataFrame, model: Model, parts: int, path: str) -> DataFrame:
-    """Writes and returns (part, first, totals, kept, below): what ``Model.weights`` needs, by first word."""
+    """Writes and returns (part, first, totals, kept, below): what ``Model.weights`` needs, by first word.
+
+    ``part`` is that of the word's pairs, unless the word is frequent.
+    """
     common = model.counts + 1
 
     def sums(first: np.ndarray, totals: np.ndarray, kept: np.ndarray, below: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -286,8 +287,8 @@ def first_words(pairs: DataFrame, words: DataFrame, model: Model, parts: int, pa
 
     asked = pairs.select("first", "second").mapInArrow(ask, "part long, first binary, second binary")
     answers = asked.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(answer, FIRSTS)
-    pairs.select("first", "second", "counts").mapInArrow(own_sums, FIRSTS).unionByName(answers).groupBy("part").applyInArrow(add, FIRSTS).write.parquet(path)
-    return pairs.sparkSession.read.schema(FIRSTS).parquet(path)
+    firsts = pairs.select("first", "second", "counts").mapInArrow(own_sums, FIRSTS).unionByName(answers).groupBy("part").applyInArrow(add, FIRSTS)
+    return write_buckets(firsts.withColumn("part", F.col("part") * 2), path, FIRSTS, "part", parts)
 
 
 def train(texts: DataFrame, path: str, parts: int) -> Model:
@@ -375,14 +376,13 @@ def score(documents: DataFrame, model: Model, path: str, parts: int) -> DataFram
             return asked
         m, part = shared.value, asked.column("part")[0].as_py()
         keys, counts, firsts, totals, backoff = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0)
-        for row in range(tables.num_rows):
-            cell = lambda name, dtype: np.frombuffer(tables.column(name)[row].as_buffer(), dtype)
-            if tables.column("second")[row].is_valid:
-                keys = pair_keys(from_planes(tables.column("first")[row]), from_planes(tables.column("second")[row]))
-                order = np.argsort(keys)
-                keys, counts = keys[order], cell("counts", np.int64)[order]
-            else:
-                firsts, totals = from_planes(tables.column("first")[row]), cell("totals", np.int64)
+        if tables.num_rows:
+            cell = lambda name, dtype: np.frombuffer(tables.column(name)[0].as_buffer(), dtype)
+            keys = pair_keys(from_planes(tables.column("first")[0]), from_planes(tables.column("second")[0]))
+            order = np.argsort(keys)
+            keys, counts = keys[order], cell("counts", np.int64)[order]
+            if tables.column("word")[0].is_valid:
+                firsts, totals = from_planes(tables.column("word")[0]), cell("totals", np.int64)
                 total_logs, backoff = m.weights(totals, cell("kept", float), cell("below", np.int64))
         # A first word that was never seen has no total and leaves all to the second.
         counts, totals, backoff = np.append(counts, 0), np.append(totals, 0), np.append(backoff, 0)
@@ -435,8 +435,8 @@ def score(documents: DataFrame, model: Model, path: str, parts: int) -> DataFram
         columns = (sizes.astype(np.int64), known.astype(np.int64), base - sizes * np.log10(shared.value.size), own)
         return pa.table({"doc_id": pa.array(ids, mask=nulls), **dict(zip(("n_tokens", "n_known", "base_score", "score"), columns))})
 
-    read = lambda name, schema: spark.read.schema(schema).parquet(f"{path}/{name}")
-    tables = read("pairs", PAIRS).unionByName(read("firsts", FIRSTS).withColumn("part", F.col("part") * 2), allowMissingColumns=True)
+    read = lambda name, schema: read_buckets(spark, f"{path}/{name}", schema, "part", parts)
+    tables = read("pairs", PAIRS).join(read("firsts", FIRSTS).withColumnRenamed("first", "word"), "part", "left")
     asked = documents.select("doc_id", "text").mapInArrow(send, ASKED)
     answered = asked.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(look_up, ASKED)
     answered = answered.groupBy("part").cogroup(read("words", PACKED).groupBy("part")).applyInArrow(look_up_alone, ASKED)

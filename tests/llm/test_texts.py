@@ -160,6 +160,12 @@ def test_scoring_leaves_no_shuffle_files_and_goes_in_rounds(spark, documents, sc
     assert spark.conf.get(key, None) == former
 
 
+def test_scoring_does_not_shuffle_the_counts(documents, scratch):
+    scored = language_model.score(documents, language_model.train(documents, scratch, 8), scratch, 8)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 3  # pairs of the texts, words of unseen pairs, sums per text
+
+
 @pytest.mark.parametrize("share", [60_000, 50, 1])
 def test_language_model(documents, texts, scratch, share, monkeypatch):
     monkeypatch.setattr(language_model, "SHARE", share)  # how many words are frequent changes no result

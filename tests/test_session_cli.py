@@ -1,7 +1,7 @@
 import os
 
 from larkspur.__main__ import discover_jobs, main
-from larkspur.session import checkpoint_root, load_table, path_exists, run_folder
+from larkspur.session import checkpoint_root, load_table, path_exists, read_buckets, run_folder, write_buckets
 
 
 def test_checkpoint_root_comes_from_the_session(spark):
@@ -16,6 +16,18 @@ def test_load_table(spark, data_root):
     assert load_table(spark, os.path.join(data_root, "sf0.001"), "nations").count() > 0
 
 
+def test_buckets_keep_every_row_and_leave_no_name(spark, scratch):
+    rows = [(None, "a"), (None, "a"), (1, None), (2, "b"), (2, "c")]
+    path, schema = f"{scratch}/it's here", "k long, v string"
+    before = spark.catalog.listTables()
+    for written in (rows, []):
+        stored = write_buckets(spark.createDataFrame(written, schema), f"{path}/{len(written)}", schema, "k", 3)
+        again = read_buckets(spark, f"{path}/{len(written)}", schema, "k", 3)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, again.collect())) == sorted(map(str, spark.createDataFrame(written, schema).collect()))
+        assert "Exchange" not in again.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    assert spark.catalog.listTables() == before
+
+
 def test_cli_lists_and_runs_jobs(spark, data_root, capsys):
     jobs = discover_jobs()
     assert {"province_hits_report", "word_count", "stream_page_views", "svd_factors"} <= set(jobs)
