@@ -136,14 +136,14 @@ def latency_quartiles(clicks: DataFrame, spec: RunSpec, size: str = "30 seconds"
     """Discrete 25th, 50th and 75th latency percentiles per site and browser in sliding windows.
 
     ``percentile_disc`` returns an actual latency of the group, so all three
-    quartiles exist even for a single value.
+    quartiles exist even for a single value.  One aggregate gives all three,
+    so the state holds the latencies of a group once.
     """
     valid = _valid_clicks(clicks, delay)
-    q = {p: F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY latency)") for p in (25, 50, 75)}
-    out = valid.groupBy(F.window("ts", size, slide), "site", "browser").agg(
-        *[q[p].cast("int").alias(f"p{p}") for p in (25, 50, 75)]
-    )
-    return _upsert_job(out.select(*_window_cols(), "site", "browser", "p25", "p50", "p75"),
+    quartiles = F.expr("percentile_disc(array(0.25, 0.5, 0.75)) WITHIN GROUP (ORDER BY latency)")
+    out = valid.groupBy(F.window("ts", size, slide), "site", "browser").agg(quartiles.alias("q"))
+    return _upsert_job(out.select(*_window_cols(), "site", "browser",
+                                  *[F.get("q", F.lit(i)).cast("int").alias(f"p{p}") for i, p in enumerate((25, 50, 75))]),
                        ["window_start", "site", "browser"], spec)
 
 

@@ -116,6 +116,22 @@ def test_latency_quartiles_discrete(spark, scratch):
     assert len(got) == 6
 
 
+def test_quartiles_over_batches_with_odd_rows_keep_latencies_once(spark, scratch):
+    inbox = os.path.join(scratch, "lat")
+    os.makedirs(inbox)
+    # made-up clicks: several per group, copies of one record, and messages that are no clicks
+    values = ["s b 7", "s b 7", "s b 2147483647", "s b 0", "t b 5", None, "", "s b", "s b x", " b 3", "s b 99999999999"]
+    rows = [(0, i, T0 + dt.timedelta(seconds=1), None, v) for i, v in enumerate(values)]
+    _write_batch(spark, inbox, "a", rows[:2] + rows[:1])
+    _write_batch(spark, inbox, "b", rows[1:] + rows[2:3])
+    spec = jobs.RunSpec(os.path.join(scratch, "q"))
+    store = jobs.latency_quartiles(record_file_stream(spark, inbox, "*.parquet", 1), spec)
+    got = store.read(spark).select("site", "p25", "p50", "p75").collect()
+    assert sorted(map(tuple, got)) == [("s", 0, 7, 7)] * 3 + [("t", 5, 5, 5)] * 3
+    state = spark.read.format("statestore").option("operatorId", 0).load(spec.checkpoint)
+    assert state.count() == 6 and len(state.select("value.*").columns) == 1
+
+
 def test_windowed_counts_over_several_batches_and_a_restart(spark, scratch):
     inbox = os.path.join(scratch, "words")
     os.makedirs(inbox)
