op2_license_scan: split texts into words once

Symptom: Labelling licences took far more CPU per GB than one pass over the texts needs.
Evidence: Three stages each read all documents and split them into words again: to count the words of notices, to find passages, and to find phrases. They took 91 task seconds on 0.10 GB, nearly the whole job.
Fix: One pass finds phrases and counts, and stores them with the words that passages need. Texts that hold too little of every notice keep only the notices' words, so the stored table is small.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1702 -> 215 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.61 GB, longest task 48 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 16396 -> 1058 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 6.13 GB, longest task 121 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 596 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,16 +6,22 @@ when it holds at least ``THRESHOLD`` of the notice's distinct words. Notice word
 many texts of the corpus hold them, rarest first. A window that misses all of a notice's first
 words, as many as it may miss plus one, cannot match, so only the surroundings of these few rare
 words are joined and compared.
+
+Splitting texts into words is most of the work. It is done once: what is found on the way is stored,
+with all words of only those texts that hold enough of some notice.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.session import load_table
+from larkspur.session import load_table, run_folder, write_and_read
 
 #: ASCII digits and letters, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -59,16 +65,36 @@ def phrase_places(tokens: Column, phrases: dict[str, str]) -> Column:
     return F.filter(places, lambda p: p.label.isNotNull())
 
 
+def notice_words(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
+    """(label, notice, length): each notice's distinct words, and how many it has with repeated ones."""
+    listed = spark.createDataFrame(list(notices.items()), "label string, text string").select("label", words(F.col("text")).alias("notice"))
+    return listed.select("label", F.array_distinct("notice").alias("notice"), F.size("notice").alias("length"))
+
+
+def word_array(chosen: Iterable[str]) -> Column:
+    return F.array(*(F.lit(w) for w in sorted(set(chosen))))
+
+
+def keep_words_that_count(texts: DataFrame, notices: dict[str, str], threshold: float) -> DataFrame:
+    """``texts`` with fewer ``tokens``: of a text that no notice can match, only the words of notices, each once.
+
+    No passage holds more of a notice than its whole text does. The words that are left still tell how
+    many texts hold each word.
+    """
+    listed = notice_words(texts.sparkSession, notices).collect()
+    texts = texts.withColumn("held", F.array_intersect("tokens", word_array(w for r in listed for w in r.notice)))
+    enough = (F.size(F.array_intersect("held", word_array(r.notice))) >= len(r.notice) * threshold - 1e-9 for r in listed)
+    return texts.withColumn("tokens", F.when(reduce(or_, enough, F.lit(False)), F.col("tokens")).otherwise(F.col("held"))).drop("held")
+
+
 def notice_table(texts: DataFrame, notices: dict[str, str]) -> DataFrame:
     """(label, notice, length, size, place, word): each notice's words in the order of the whole corpus.
 
     ``texts`` has ``tokens``. Only words of notices are counted, over all texts. ``length`` counts
     repeated words of the notice too, ``size`` does not.
     """
-    spark = texts.sparkSession
-    listed = spark.createDataFrame(list(notices.items()), "label string, text string").select("label", words(F.col("text")).alias("notice"))
-    listed = listed.select("label", F.array_distinct("notice").alias("notice"), F.size("notice").alias("length"))
-    vocabulary = F.array(*(F.lit(w) for w in sorted({w for r in listed.collect() for w in r.notice})))
+    listed = notice_words(texts.sparkSession, notices)
+    vocabulary = word_array(w for r in listed.collect() for w in r.notice)
     seen = texts.select(F.explode(F.array_intersect("tokens", vocabulary)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
     placed = listed.select("label", "notice", "length", F.explode("notice").alias("word")).join(seen, "word", "left")
     ordered = placed.groupBy("label", "notice", "length").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "word"))).alias("ordered"))
@@ -111,8 +137,9 @@ def license_labels(spark: SparkSession, base_dir: str, notices: dict[str, str] =
     texts = texts.withColumn("tokens", words(F.col("text")))
     heads = F.array(*(F.lit(p.split()[0]) for p in PHRASES))
     places = F.when(F.arrays_overlap("tokens", heads), phrase_places(F.col("tokens"), PHRASES))
-    base = texts.select("doc_id", F.size("tokens").cast("long").alias("n_words"), places.alias("places"))
-    notes = matching_passages(texts, notices, threshold).groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
+    base = texts.select("doc_id", F.size("tokens").cast("long").alias("n_words"), places.alias("places"), "tokens")
+    base = write_and_read(keep_words_that_count(base, notices, threshold), run_folder(spark, "licenses"))
+    notes = matching_passages(base.select("doc_id", "tokens"), notices, threshold).groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
     own = F.coalesce("places.label", F.array().cast("array<string>"))
     return base.join(notes, "doc_id", "left").select(
         "doc_id",

@@ -250,6 +250,23 @@ def test_wrapped_licences(spark, scratch, label):
     assert sorted((r.doc_id, r.containment) for r in found) == [(0, 1.0), (1, 1.0)]
 
 
+def test_licences_split_texts_once(spark, base_dir):
+    plan = licenses.license_labels(spark, base_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_extract_all" not in plan and "/documents.parquet" not in plan
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
+def test_fewer_words_find_the_same_licences(spark, texts, threshold):
+    notices = [n.split() for n in licenses.NOTICES.values()]
+    parts = [" ".join(n[: len(n) * k // 10]) for n in notices for k in (3, 7, 8, 9, 10)]
+    rows = [*enumerate([*texts, *parts, "", " ".join(parts)]), (None, parts[4]), (None, "to"), (1, parts[9])]
+    read = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", licenses.words(F.coalesce("text", F.lit(""))).alias("tokens"))
+    fewer = licenses.keep_words_that_count(read, licenses.NOTICES, threshold)
+    assert fewer.agg(F.sum(F.size("tokens"))).first()[0] < read.agg(F.sum(F.size("tokens"))).first()[0] / 2
+    whole, cut = (sorted(map(str, licenses.matching_passages(t, licenses.NOTICES, threshold).collect())) for t in (read, fewer))
+    assert whole == cut and whole
+
+
 def test_quality_network_learns(spark):
     pick = random.Random(1)
     good = [" ".join(pick.choices(["some", "plain", "words", "here"], k=pick.randint(5, 200))) for _ in range(150)]
