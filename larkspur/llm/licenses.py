op2_license_scan: split texts at blanks instead of extracting words

Symptom: Splitting texts into words was nearly all the CPU that the licence scan still took.
Evidence: On 12,821 documents, regexp_extract_all took 5.3 s to list the words, and translate alone 0.7 s.
Fix: The translate call that lowers letters also turns separators into blanks, and split cuts there, which took 1.2 s. The words are the same for every ASCII character and for text beyond ASCII.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1702 -> 215 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.61 GB, longest task 48 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 16396 -> 1058 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 6.13 GB, longest task 121 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 596 -> 184 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from larkspur.session import load_table, run_folder, write_and_read
 
-#: ASCII digits and letters, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between words: all of ASCII but digits and letters.
+SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 #: Phrases that name a licence, as consecutive words, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -45,7 +45,8 @@ THRESHOLD = 0.8
 
 def words(text: Column) -> Column:
     """Runs of digits, ASCII letters in lower case, and non-ASCII characters."""
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), F.lit(0))
+    spaced = F.translate(text, string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + " " * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")  # several times faster than extracting words by a pattern
 
 
 def phrase_places(tokens: Column, phrases: dict[str, str]) -> Column:

@@ -252,7 +252,16 @@ def test_wrapped_licences(spark, scratch, label):
 
 def test_licences_split_texts_once(spark, base_dir):
     plan = licenses.license_labels(spark, base_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "regexp_extract_all" not in plan and "/documents.parquet" not in plan
+    assert "split(" not in plan and "/documents.parquet" not in plan
+
+
+def test_words_are_runs_of_letters_digits_and_signs_beyond_ascii(spark):
+    texts = [None, "", " ", "a", "--A-b  C9\x00d\n", "".join(map(chr, range(1, 300))), "É\u00a0é\u3000\u212a ǅ,🙂x.\u0301", *(f"x{chr(c)}Y" for c in range(128))]
+    read = spark.createDataFrame(enumerate(texts), "n int, text string").select("n", "text", licenses.words(F.col("text")).alias("words"))
+    for r in read.collect():
+        lower = None if r.text is None else re.sub("[A-Z]", lambda m: m[0].lower(), r.text)
+        assert r.words == (None if lower is None else re.findall(r"[0-9a-z\x80-\U0010ffff]+", lower))
+    assert "regexp" not in read._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
